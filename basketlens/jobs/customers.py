@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import customers as cust
 from basketlens.operators import personas as pers
 from basketlens.operators.stats import iqr_fences
+from basketlens.sources.sql import with_current
 from basketlens.sources.tables import load_current_lines, read_table
 
 ROLLUP_INPUT = ["OrderID", "CustomerID", "Date", "Product", "Quantity", "UnitPrice", "PaymentMethod",
@@ -81,3 +82,104 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pers.personas(cluster_profile(spark, tables_dir))
+
+
+# --- Reference queries (DuckDB) for the jobs above whose answer is exactly stated. ---
+
+_LINE_FEATURES = """
+, lf AS (
+  SELECT cur.*,
+    round_even(Quantity::DOUBLE / nullif(ItemsInCart, 0) * 1000, 0) / 1000 AS CartFillRatio,
+    round_even(TotalPrice / nullif(ItemsInCart, 0) * 1000, 0) / 1000 AS AvgItemValue,
+    round_even(TotalPrice / nullif(Quantity, 0) * 1000, 0) / 1000 AS PricePerUnit,
+    month(Date) AS OrderMonth, isodow(Date) - 1 AS OrderDayOfWeek,
+    CASE WHEN CouponCode IS NOT NULL THEN 1 ELSE 0 END AS CouponUsed,
+    CASE WHEN isodow(Date) IN (6, 7) THEN 1 ELSE 0 END AS IsWeekendOrder,
+    CASE WHEN TotalPrice > (SELECT quantile_cont(TotalPrice, 0.95) FROM cur) THEN 1 ELSE 0 END AS IsHighValue,
+    CASE WHEN OrderStatus IN ('Returned', 'Cancelled') THEN 1 ELSE 0 END AS IsFraud
+  FROM cur
+), feats AS (
+  SELECT CustomerID, count(*) AS TotalOrders, coalesce(sum(TotalPrice), 0.0) AS TotalSpend,
+    avg(TotalPrice) AS AvgOrderValue, coalesce(stddev_samp(TotalPrice), 0.0) AS StdOrderValue,
+    avg(Quantity::DOUBLE) AS AvgQuantity, avg(UnitPrice) AS AvgUnitPrice, avg(ItemsInCart::DOUBLE) AS AvgItemsInCart,
+    avg(CartFillRatio) AS AvgCartFillRatio, avg(PricePerUnit) AS AvgPricePerUnit, avg(AvgItemValue) AS AvgItemValue,
+    avg(OrderMonth::DOUBLE) AS AvgOrderMonth, avg(OrderDayOfWeek::DOUBLE) AS AvgOrderDayOfWeek,
+    avg(CouponUsed::DOUBLE) AS CouponUsageRate, avg(IsWeekendOrder::DOUBLE) AS WeekendOrderRate,
+    avg(IsHighValue::DOUBLE) AS HighValueOrderRate, avg(IsFraud::DOUBLE) AS FraudProxyRate,
+    count(DISTINCT Product) AS UniqueProducts, count(DISTINCT PaymentMethod) AS UniquePaymentMethods,
+    date_sub('day', max(Date), (SELECT max(Date) FROM cur) + INTERVAL 1 DAY) AS RecencyDays,
+    date_sub('day', min(Date), max(Date)) AS TenureDays,
+    CASE WHEN count(*) > 1 THEN 1 ELSE 0 END AS IsRepeatCustomer
+  FROM lf WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+)"""
+
+CUSTOMER_FEATURES_SQL = with_current(_LINE_FEATURES + "\nSELECT * FROM feats")
+
+
+def _mode_sql(col: str, name: str) -> str:
+    return (f"(SELECT CustomerID, {col} AS {name} FROM (SELECT CustomerID, {col}, count(*) AS n FROM cur "
+            f"WHERE CustomerID IS NOT NULL AND {col} IS NOT NULL GROUP BY 1, 2) "
+            f"QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY n DESC, {col}) = 1)")
+
+
+_MODES = f"""
+, ids AS (SELECT DISTINCT CustomerID FROM cur WHERE CustomerID IS NOT NULL),
+modes AS (
+  SELECT ids.CustomerID, p.TopProduct, m.TopPayment, r.TopReferral FROM ids
+  LEFT JOIN {_mode_sql("Product", "TopProduct")} p USING (CustomerID)
+  LEFT JOIN {_mode_sql("PaymentMethod", "TopPayment")} m USING (CustomerID)
+  LEFT JOIN {_mode_sql("ReferralSource", "TopReferral")} r USING (CustomerID)
+)"""
+
+CUSTOMER_MODES_SQL = with_current(_MODES + "\nSELECT * FROM modes")
+
+
+def _top_sql(name: str) -> str:
+    return (f"(SELECT {name} FROM (SELECT {name}, count(*) AS n FROM modes WHERE {name} IS NOT NULL GROUP BY 1) "
+            f"ORDER BY n DESC, {name} LIMIT 5)")
+
+
+TOP_N_CATEGORIES_SQL = with_current(_MODES + f"""
+SELECT CustomerID,
+  CASE WHEN TopProduct IN {_top_sql("TopProduct")} THEN TopProduct ELSE 'Other' END AS TopProduct,
+  CASE WHEN TopPayment IN {_top_sql("TopPayment")} THEN TopPayment ELSE 'Other' END AS TopPayment,
+  CASE WHEN TopReferral IN {_top_sql("TopReferral")} THEN TopReferral ELSE 'Other' END AS TopReferral
+FROM modes""")
+
+RECENCY_TENURE_SQL = with_current("""
+SELECT CustomerID, min(Date) AS FirstOrderDate, max(Date) AS LastOrderDate,
+  date_sub('day', max(Date), (SELECT max(Date) FROM cur) + INTERVAL 1 DAY) AS RecencyDays,
+  date_sub('day', min(Date), max(Date)) AS TenureDays, count(*) AS TotalOrders,
+  CASE WHEN count(*) > 1 THEN 1 ELSE 0 END AS IsRepeatCustomer
+FROM cur WHERE CustomerID IS NOT NULL GROUP BY CustomerID""")
+
+CAPPED_CUSTOMER_SPEND_SQL = with_current("""
+, q AS (SELECT quantile_cont(TotalPrice, 0.25) AS q1, quantile_cont(TotalPrice, 0.75) AS q3 FROM cur),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q),
+c AS (SELECT CustomerID, OrderStatus,
+        CASE WHEN TotalPrice < lo THEN lo WHEN TotalPrice > hi THEN hi ELSE TotalPrice END AS capped FROM cur, f),
+per AS (SELECT CustomerID, count(*) AS TotalOrders, coalesce(sum(capped), 0.0) AS CappedSpend,
+          avg(capped) AS CappedAvgOrderValue,
+          CAST(count(*) FILTER (WHERE OrderStatus IN ('Returned', 'Cancelled')) AS BIGINT) AS Returns
+        FROM c WHERE CustomerID IS NOT NULL GROUP BY 1)
+SELECT *, row_number() OVER (ORDER BY CappedSpend DESC, CustomerID) AS spend_rank FROM per""")
+
+ATTACH_CLUSTERS_SQL = with_current("""
+SELECT c.CustomerID, c.TotalOrders, c.TotalSpend, s.Cluster
+FROM (SELECT CustomerID, count(*) AS TotalOrders, coalesce(sum(TotalPrice), 0.0) AS TotalSpend
+      FROM cur WHERE CustomerID IS NOT NULL GROUP BY 1) c
+LEFT JOIN segment_assignments s USING (CustomerID)""")
+
+CLUSTER_PROFILE_SQL = with_current(_LINE_FEATURES + """
+, j AS (SELECT feats.*, s.Cluster FROM feats JOIN segment_assignments s USING (CustomerID)),
+per AS (SELECT Cluster, count(*) AS ClusterSize,
+  round_even(avg(AvgOrderValue) * 100, 0) / 100 AS AvgOrderValue, round_even(avg(TotalSpend) * 100, 0) / 100 AS TotalSpend,
+  round_even(avg(CouponUsageRate) * 100, 0) / 100 AS CouponUsageRate,
+  round_even(avg(WeekendOrderRate) * 100, 0) / 100 AS WeekendOrderRate,
+  round_even(avg(HighValueOrderRate) * 100, 0) / 100 AS HighValueOrderRate,
+  round_even(avg(FraudProxyRate) * 100, 0) / 100 AS FraudProxyRate,
+  round_even(avg(AvgQuantity) * 100, 0) / 100 AS AvgQuantity,
+  round_even(avg(UniqueProducts) * 100, 0) / 100 AS UniqueProducts FROM j GROUP BY Cluster)
+SELECT Cluster, ClusterSize, round_even(ClusterSize * 100.0 / sum(ClusterSize) OVER () * 10, 0) / 10 AS PctOfCustomers,
+  AvgOrderValue, TotalSpend, CouponUsageRate, WeekendOrderRate, HighValueOrderRate, FraudProxyRate, AvgQuantity,
+  UniqueProducts FROM per""")

@@ -64,6 +64,7 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_: float
                     assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (a, b)
             else:
                 if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
-                    assert str(x)[:19] == str(y)[:19] or x == y, (a, b)
+                    n = 10 if len(str(x)) == 10 or len(str(y)) == 10 else 26
+                    assert str(x)[:n] == str(y)[:n], (a, b)
                 else:
                     assert x == y, (a, b)
