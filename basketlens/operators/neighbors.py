@@ -24,13 +24,16 @@ How it scales
 from __future__ import annotations
 
 import itertools
+import logging
 import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+_log = logging.getLogger(__name__)
 
 
 def _key_str(cols: Sequence[str]) -> Column:
@@ -45,11 +48,20 @@ def _mask(cols: Sequence[str]) -> Column:
     return m
 
 
-def _bin(x: Column, cuts: list[float]) -> Column:
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= x))
+def _with_bins(df: DataFrame, xs: list[str], cuts: list[list[float]], prefix: str = "_b") -> DataFrame:
+    """Add ``<prefix>j`` = number of cuts <= x_j (NULL stays NULL), by binary search on the JVM."""
+    from pyspark.ml.feature import Bucketizer
+    out = df
+    plain = [j for j in range(len(xs)) if not cuts[j]]
+    out = out.withColumns({f"{prefix}{j}": F.when(F.col(xs[j]).isNotNull(), F.lit(0)) for j in plain}) if plain else out
+    todo = [j for j in range(len(xs)) if cuts[j]]
+    if todo:
+        splits = [[-_INF, *cuts[j], _INF] for j in todo]
+        b = Bucketizer(splitsArray=splits, inputCols=[xs[j] for j in todo],
+                       outputCols=[f"{prefix}{j}_f" for j in todo], handleInvalid="keep")
+        out = b.transform(out).withColumns({f"{prefix}{j}": F.col(f"{prefix}{j}_f").cast("int") for j in todo})
+        out = out.drop(*[f"{prefix}{j}_f" for j in todo])
+    return out
 
 
 def _edge(cuts: list[float], idx: Column, low: bool) -> Column:
@@ -88,6 +100,8 @@ def knn(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
     gets all of them, one with none gets no rows.
     """
     spark = queries.sparkSession
+    from basketlens.session import shared_dir
+    shared_dir(spark)  # the rounds checkpoint into the shared folder
     feats = list(features)
     d = len(feats)
     need = k + (1 if exclude_self else 0)
@@ -117,31 +131,42 @@ def knn(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
         groups.unpersist()
         return spark.createDataFrame([], _out_schema(queries, donors, query_id, donor_id, payload))
 
-    n_bins = max(2, int(round((n_donors / points_per_cell) ** (1.0 / d))))
-    base_cuts = _quantile_cuts(groups.where(F.col("_dmask") > 0), xs, n_bins)
+    # Grid resolution: fine quantile cuts once, then the coarsening level whose point-weighted
+    # cell occupancy (sum of n_c^2 / n, the cell size a random donor sees) first reaches
+    # `points_per_cell`. This adapts to correlated and heavy-tailed coordinates, where
+    # per-dimension quantiles alone would leave a few very crowded cells.
+    fine_bins = max(2, min(4096, int(math.ceil(n_donors ** 0.5))))
+    base_cuts = _quantile_cuts(groups, xs, fine_bins)
     max_level = max((math.ceil(math.log2(len(c) + 1)) for c in base_cuts), default=0)
+    _t = time.time()
+    start = _start_level(groups, xs, base_cuts, max_level, points_per_cell, n_donors)
+    _log.debug("knn start level %d of %d, %d donors, %.1fs", start, max_level, n_donors, time.time() - _t)
 
     pending = qgroups
     found: list[DataFrame] = []
-    level = 0
+    level = start
     while True:
         cuts = [_coarsen(c, level) for c in base_cuts]
         final = approximate or all(len(c) <= 1 for c in cuts) or level >= max_level
-        res, pending_next = _round(pending, groups, xs, cuts, subsets, need, d, final)
+        _t = time.time()
+        res, still = _round(pending, groups, xs, cuts, subsets, need, d, final)
+        if _log.isEnabledFor(logging.DEBUG):
+            _log.debug("knn round %d cuts %s pending %s %.1fs", level, [len(c) for c in cuts],
+                       None if still is None else still.count(), time.time() - _t)
         found.append(res)
-        if final:
-            break
-        pending = pending_next
-        if pending.isEmpty():
+        if final or still.isEmpty():
             break
+        pending = qgroups.join(still, "_qkey", "left_semi")
         level += 1
 
     resolved = found[0]
     for r in found[1:]:
         resolved = resolved.unionByName(r)
     # Expand kept donor groups to ids, attach query ids by coordinate key, rank by (distance, id).
-    cand = resolved.select("_qkey", "_dist", F.explode("_members").alias("_m")).select(
-        "_qkey", "_dist", F.col("_m._did").alias("_did"), *[F.col(f"_m.{c}").alias(c) for c in payload])
+    cand = (resolved.join(groups.select("_dkey", "_members"), "_dkey")
+                    .select("_qkey", "_dist", F.explode("_members").alias("_m"))
+                    .select("_qkey", "_dist", F.col("_m._did").alias("_did"),
+                            *[F.col(f"_m.{c}").alias(c) for c in payload]))
     joined = q.select("_qid", "_qkey").join(cand, "_qkey")
     if exclude_self:
         joined = joined.where(F.col("_qid") != F.col("_did"))
@@ -159,11 +184,38 @@ def _out_schema(queries, donors, query_id, donor_id, payload):
     return T.StructType(fields)
 
 
+def _start_level(groups: DataFrame, xs: list[str], base_cuts: list[list[float]], max_level: int,
+                 points_per_cell: int, n_donors: int) -> int:
+    """Finest coarsening level whose point-weighted occupancy reaches ``points_per_cell``."""
+    levels = list(range(max_level + 1))
+    # Bins at the finest level; a coarser level's bin is the fine bin index shifted right,
+    # because level L keeps every 2^L-th cut.
+    fine = _with_bins(groups.select("_cnt", *xs), xs, base_cuts, "_f")
+    keyed = []
+    for lv in levels:
+        key = F.concat_ws(",", *[F.coalesce(F.shiftright(F.col(f"_f{j}"), lv) if lv else F.col(f"_f{j}"),
+                                            F.lit(-1)).cast("string") for j in range(len(xs))])
+        keyed.append(F.struct(F.lit(lv).alias("lv"), key.alias("cell")))
+    occ = (fine.select("_cnt", F.explode(F.array(*keyed)).alias("_k"))
+                 .groupBy("_k.lv", "_k.cell").agg(F.sum("_cnt").alias("n"))
+                 .groupBy("lv").agg((F.sum(F.col("n") * F.col("n")) / F.lit(float(n_donors))).alias("occ"))
+                 .collect())
+    by_level = {r["lv"]: r["occ"] for r in occ}
+    for lv in levels:
+        if by_level.get(lv, 0.0) >= points_per_cell:
+            return lv
+    return max_level
+
+
 def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list[float]], subsets: list[int],
-           need: int, d: int, final: bool) -> tuple[DataFrame, DataFrame]:
-    """One search round: candidates from neighbouring cells, certified queries out, the rest pending."""
-    bins = {j: _bin(F.col(x), cuts[j]) for j, x in enumerate(xs)}
-    # Donor side: one copy per (subset S within its pattern, neighbouring cell offset).
+           need: int, d: int, final: bool) -> tuple[DataFrame, DataFrame | None]:
+    """One search round: candidates from neighbouring cells, certified queries out, the rest pending.
+
+    The pending queries (the side that shrinks round by round) are copied to the 3^|S| cells
+    around them; each donor group appears once per coordinate subset, in its own cell.
+    """
+    pending = _with_bins(pending, xs, cuts)
+    groups = _with_bins(groups.select("_dkey", "_dmask", "_cnt", *xs), xs, cuts)
     combos = []
     for s in subsets:
         dims = [j for j in range(d) if s >> j & 1]
@@ -172,21 +224,20 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
             for j, v in zip(dims, offs):
                 o[j] = v
             combos.append(F.struct(F.lit(s).alias("s"), *[F.lit(o[j]).alias(f"o{j}") for j in range(d)]))
-    dcells = (groups.select("_dkey", "_dmask", "_cnt", "_members", *[F.col(x).alias(f"_p{j}") for j, x in enumerate(xs)],
-                            *[bins[j].alias(f"_b{j}") for j in range(d)], F.explode(F.array(*combos)).alias("_c"))
-                    .where((F.col("_dmask").bitwiseAND(F.col("_c.s"))) == F.col("_c.s"))
-                    .select("_dkey", "_dmask", "_cnt", "_members", *[f"_p{j}" for j in range(d)],
-                            F.col("_c.s").alias("_s"),
-                            *[F.when((F.col("_c.s").bitwiseAND(F.lit(1 << j))) > 0,
-                                     F.col(f"_b{j}") + F.col(f"_c.o{j}")).otherwise(F.lit(-1)).alias(f"_k{j}")
-                              for j in range(d)]))
-    # Query side: its own cell in every subset S within its pattern.
-    qcells = (pending.select("_qkey", "_qmask", *xs, *[bins[j].alias(f"_b{j}") for j in range(d)],
-                             F.explode(F.array(*[F.lit(s) for s in subsets])).alias("_s"))
-                     .where((F.col("_qmask").bitwiseAND(F.col("_s"))) == F.col("_s"))
-                     .select("_qkey", "_qmask", *xs, "_s",
-                             *[F.when((F.col("_s").bitwiseAND(F.lit(1 << j))) > 0, F.col(f"_b{j}"))
-                               .otherwise(F.lit(-1)).alias(f"_k{j}") for j in range(d)]))
+    qcells = (pending.select("_qkey", "_qmask", *xs, *[f"_b{j}" for j in range(d)],
+                             F.explode(F.array(*combos)).alias("_c"))
+                     .where((F.col("_qmask").bitwiseAND(F.col("_c.s"))) == F.col("_c.s"))
+                     .select("_qkey", "_qmask", *xs, F.col("_c.s").alias("_s"),
+                             *[F.when((F.col("_c.s").bitwiseAND(F.lit(1 << j))) > 0,
+                                      F.col(f"_b{j}") + F.col(f"_c.o{j}")).otherwise(F.lit(-1)).alias(f"_k{j}")
+                               for j in range(d)]))
+    dcells = (groups.select("_dkey", "_dmask", "_cnt", *[F.col(x).alias(f"_p{j}") for j, x in enumerate(xs)],
+                            *[f"_b{j}" for j in range(d)],
+                            F.explode(F.array(*[F.lit(s) for s in subsets])).alias("_s"))
+                    .where((F.col("_dmask").bitwiseAND(F.col("_s"))) == F.col("_s"))
+                    .select("_dkey", "_dmask", "_cnt", *[f"_p{j}" for j in range(d)], "_s",
+                            *[F.when((F.col("_s").bitwiseAND(F.lit(1 << j))) > 0, F.col(f"_b{j}"))
+                              .otherwise(F.lit(-1)).alias(f"_k{j}") for j in range(d)]))
     keys = ["_s", *[f"_k{j}" for j in range(d)]]
     pairs = qcells.join(dcells, keys).where(F.col("_qmask").bitwiseAND(F.col("_dmask")) == F.col("_s"))
     sq = None
@@ -196,7 +247,7 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
     # Rounded to 1e-9 so that distances equal in exact arithmetic tie (and fall back to the id)
     # instead of being ordered by floating-point noise.
     dist = F.round(F.sqrt(F.lit(float(d)) / F.bit_count(F.col("_s")).cast("double") * sq), 9)
-    cand = pairs.select("_qkey", "_dkey", "_cnt", "_members", dist.alias("_dist"))
+    cand = pairs.select("_qkey", "_dkey", "_cnt", dist.alias("_dist"))
     w = Window.partitionBy("_qkey").orderBy("_dist", "_dkey")
     cand = cand.withColumn("_before", F.coalesce(
         F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -204,25 +255,27 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
     # so that ties at the cut are later broken by donor id, not by coordinates.
     w_all = Window.partitionBy("_qkey")
     cand = cand.withColumn("_cut", F.max(F.when(F.col("_before") < need, F.col("_dist"))).over(w_all))
-    kept = cand.where(F.col("_dist") <= F.col("_cut")).persist()
+    kept = cand.where(F.col("_dist") <= F.col("_cut")).select("_qkey", "_dkey", "_cnt", "_dist")
     if final:
-        return kept.select("_qkey", "_dist", "_members"), pending.limit(0)
+        return kept.select("_qkey", "_dkey", "_dist"), None
+    kept = kept.persist()
     # Distance from each pending query to the edge of its block, smallest over its known coordinates.
     margin = None
     for j, x in enumerate(xs):
-        b = bins[j]
+        b = F.col(f"_b{j}")
         lo = F.col(x) - _edge(cuts[j], b - F.lit(2), True)
         hi = _edge(cuts[j], b + F.lit(1), False) - F.col(x)
         mj = F.when(F.col(x).isNotNull(), F.least(lo, hi)).otherwise(F.lit(_INF))
         margin = mj if margin is None else F.least(margin, mj)
     margins = pending.select("_qkey", margin.alias("_margin"))
-    summary = kept.groupBy("_qkey").agg(F.sum("_cnt").alias("_have"),
-                                        F.max("_dist").alias("_far"))
+    summary = kept.groupBy("_qkey").agg(F.sum("_cnt").alias("_have"), F.max("_dist").alias("_far"))
     status = (margins.join(summary, "_qkey", "left")
                      .withColumn("_ok", F.coalesce((F.col("_have") >= need)
                                                    & (F.col("_far") + F.lit(1e-9) < F.col("_margin")),
-                                                   F.lit(False)))).persist()
-    ok_keys = status.where("_ok").select("_qkey")
-    res = kept.join(ok_keys, "_qkey", "left_semi").select("_qkey", "_dist", "_members")
-    still = pending.join(status.where(~F.col("_ok")).select("_qkey"), "_qkey", "left_semi")
+                                                   F.lit(False))).select("_qkey", "_ok"))
+    # A reliable checkpoint (one small row per pending query) cuts the lineage, so the plan of
+    # round r does not contain every earlier round.
+    status = status.checkpoint(eager=True)
+    res = kept.join(status.where("_ok").select("_qkey"), "_qkey", "left_semi").select("_qkey", "_dkey", "_dist")
+    still = status.where(~F.col("_ok")).select("_qkey")
     return res, still
