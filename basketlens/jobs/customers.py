@@ -32,7 +32,8 @@ def top_n_categories(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollup features plus the capped-favourite dummies: the segmentation input."""
-    cur = load_current_lines(spark, tables_dir, ROLLUP_INPUT + ["ReferralSource"])
+    # Several small fits (percentile, latest date, favourite levels) read the same lines.
+    cur = load_current_lines(spark, tables_dir, ROLLUP_INPUT + ["ReferralSource"]).persist()
     feats = cust.customer_features(cur)
     capped = cust.top_n_categories(cust.customer_modes(cur))
     return cust.preference_dummies(feats, capped)
