@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 
-MODULES = ["orders", "profiling", "customers", "predictions", "ingest", "segments", "imputation"]
+MODULES = ["orders", "profiling", "customers", "predictions", "ingest", "segments", "imputation", "modelling"]
 
 
 def _pairs():
