@@ -279,3 +279,63 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
     res = kept.join(status.where("_ok").select("_qkey"), "_qkey", "left_semi").select("_qkey", "_dkey", "_dist")
     still = status.where(~F.col("_ok")).select("_qkey")
     return res, still
+
+
+def knn_blocked(points: DataFrame, id_col: str, features: Sequence[str], k: int,
+                block_size: int = 2000) -> DataFrame:
+    """Exact k nearest other points (Euclidean, ties by id) for many dimensions, all known.
+
+    The grid search needs 3^d cells and suits a handful of dimensions; this one splits the
+    points into B blocks by a hash of the id, sends each block pair to one Arrow task that keeps
+    a local top-k per point in numpy, and merges the B local lists per point with a group-limited
+    window. No pair of points becomes a row. Work is quadratic in the number of points.
+    Returns (id, rank, neighbour id, distance).
+    """
+    from pyspark.sql import types as T
+    feats = list(features)
+    base = points.select(F.col(id_col).cast("string").alias("_id"),
+                         *[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(feats)]).persist()
+    n = base.count()
+    nb = max(1, math.ceil(n / block_size))
+    tagged = base.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.lit(nb)).cast("int"))
+    seq = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_o")
+    xs = [f"_x{j}" for j in range(len(feats))]
+    left = tagged.select("*", F.lit(0).alias("_side"), seq).select(
+        (F.col("_blk") * nb + F.col("_o")).alias("_pair"), "_side", "_id", *xs)
+    right = tagged.select("*", F.lit(1).alias("_side"), seq).select(
+        (F.col("_o") * nb + F.col("_blk")).alias("_pair"), "_side", "_id", *xs)
+
+    def local_topk(pdf):
+        import numpy as np
+        import pandas as pd
+        lf, rt = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
+        if lf.empty or rt.empty:
+            return pd.DataFrame({"_id": [], "_nid": [], "_dist": []})
+        xl, xr = lf[xs].to_numpy(float), rt[xs].to_numpy(float)
+        il, ir = lf["_id"].to_numpy(), rt["_id"].to_numpy()
+        order_r = np.argsort(ir, kind="stable")
+        xr, ir = xr[order_r], ir[order_r]
+        out_id, out_nid, out_d = [], [], []
+        step = max(1, 2_000_000 // max(1, len(ir)))
+        for s0 in range(0, len(il), step):
+            d = np.sqrt(((xl[s0:s0 + step, None, :] - xr[None, :, :]) ** 2).sum(axis=2))
+            d = np.round(d, 9)
+            d[il[s0:s0 + step, None] == ir[None, :]] = np.inf
+            kk = min(k, len(ir))
+            # Stable sort on distance keeps the id order (ids are sorted) for equal distances.
+            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
+            for r in range(idx.shape[0]):
+                for c in idx[r]:
+                    if np.isfinite(d[r, c]):
+                        out_id.append(il[s0 + r])
+                        out_nid.append(ir[c])
+                        out_d.append(float(d[r, c]))
+        return pd.DataFrame({"_id": out_id, "_nid": out_nid, "_dist": out_d})
+
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("_nid", T.StringType()),
+                           T.StructField("_dist", T.DoubleType())])
+    cand = left.unionByName(right).groupBy("_pair").applyInPandas(local_topk, schema)
+    w = Window.partitionBy("_id").orderBy("_dist", "_nid")
+    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select(F.col("_id").alias(id_col), F.col("rank").cast("int"), F.col("_nid").alias("neighbour_id"),
+                      F.col("_dist").alias("distance"))
