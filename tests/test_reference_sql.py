@@ -11,7 +11,8 @@ import pytest
 
 from tests.oracle import assert_same, duck
 
-MODULES = ["orders", "profiling", "customers", "predictions", "ingest", "segments", "imputation", "modelling"]
+MODULES = ["orders", "profiling", "customers", "predictions", "ingest", "segments", "imputation", "modelling",
+           "streams"]
 
 
 def _pairs():
