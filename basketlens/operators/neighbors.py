@@ -292,6 +292,8 @@ def knn_blocked(points: DataFrame, id_col: str, features: Sequence[str], k: int,
     Returns (id, rank, neighbour id, distance).
     """
     from pyspark.sql import types as T
+    from basketlens.session import ship_package
+    ship_package(points.sparkSession)
     feats = list(features)
     base = points.select(F.col(id_col).cast("string").alias("_id"),
                          *[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(feats)]).persist()

@@ -45,3 +45,33 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, module=None) -> None:
+    """Make a Python package importable on executors (``addPyFile`` of a zip in the shared folder).
+
+    Arrow tasks (``mapInPandas``, ``applyInPandas``) call code of this package; on a cluster the
+    executors only see it once it has been shipped. Done once per application and package.
+    """
+    import zipfile
+    if module is None:
+        import basketlens as module
+    pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
+    key = (id(spark.sparkContext), pkg_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(pkg_dir)
+    root = os.path.dirname(pkg_dir)
+    target = new_run_dir(spark, f"pyfiles-{name}").replace("file:", "")
+    path = os.path.join(target, f"{name}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
