@@ -395,3 +395,15 @@ SELECT OrderID,
   CASE WHEN si = 0 THEN ItemsInCart * 0.0 ELSE (ItemsInCart - mi) / si END AS ItemsInCart,
   CASE WHEN st = 0 THEN TotalPrice * 0.0 ELSE (TotalPrice - mt) / st END AS TotalPrice
 FROM cur, s WHERE Date >= TIMESTAMP '2024-01-01 00:00:00'""")
+
+SCALING_LOG_SQL = with_current("""
+, base AS (
+  SELECT Quantity::DOUBLE AS Quantity, UnitPrice, ItemsInCart::DOUBLE AS ItemsInCart, TotalPrice,
+    round_even(Quantity::DOUBLE / nullif(ItemsInCart, 0) * 1000, 0) / 1000 AS CartFillRatio,
+    c.n::DOUBLE AS CustomerOrderCount, month(Date)::DOUBLE AS OrderMonth, (isodow(Date) - 1)::DOUBLE AS OrderDayOfWeek
+  FROM cur LEFT JOIN (SELECT CustomerID, count(*) AS n FROM cur WHERE CustomerID IS NOT NULL GROUP BY 1) c
+  USING (CustomerID)
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", round_even(avg({c}) * 10000, 0) / 10000 AS pre_scale_mean, "
+    f"round_even(stddev_samp({c}) * 10000, 0) / 10000 AS pre_scale_std FROM base" for c in SCALED_COLUMNS))

@@ -25,8 +25,9 @@ def pair_correlation(a: str, b: str) -> Column:
     vx, vy = F.var_pop(xs), F.var_pop(ys)
     denom = F.sqrt(vx * vy)
     r = F.when((n >= 2) & (vx > 0) & (vy > 0), F.try_divide(cov, denom))
-    # Clamp rounding noise so a perfect relationship reads exactly +/-1.
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # Clamp rounding noise so a perfect relationship reads exactly +/-1 (greatest/least skip
+    # NULLs, so an undefined correlation must bypass the clamp).
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
