@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 MODULES = ["orders", "profiling", "customers", "predictions", "ingest", "segments", "imputation", "modelling",
            "streams"]
