@@ -40,3 +40,18 @@ def test_approx_median_rank_tolerance(spark, data_root):
     target = 0.5 * (n - 1)
     ranks = [i for i, v in enumerate(known) if v == m]
     assert ranks and min(abs(r - target) for r in ranks) <= 0.001 * n
+
+
+def test_sampled_silhouette_close_to_exact(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from basketlens.operators import segmentation
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(0, 1, (400, 2)), rng.normal(4, 1, (400, 2))])
+    df = spark.createDataFrame([(f"p{i}", float(x), float(y), int(i >= 400)) for i, (x, y) in enumerate(pts)],
+                               "id string, x double, y double, l int")
+    exact = segmentation.silhouettes(df, "id", ["x", "y"], ["l"], 2, block_size=300).agg(F.avg("s")).first()[0]
+    sampled = segmentation.silhouettes(df, "id", ["x", "y"], ["l"], 2, block_size=300,
+                                       sample_fraction=0.5).agg(F.avg("s"), F.count("s")).first()
+    assert 300 < sampled[1] < 500
+    assert abs(sampled[0] - exact) < 0.03
