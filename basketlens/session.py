@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -47,31 +48,29 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, module=None) -> None:
-    """Make a Python package importable on executors (``addPyFile`` of a zip in the shared folder).
+    """Make a Python package importable on executors.
 
-    Arrow tasks (``mapInPandas``, ``applyInPandas``) call code of this package; on a cluster the
-    executors only see it once it has been shipped. Done once per application and package.
+    Arrow tasks (``mapInPandas``, ``applyInArrow``) call code of this package; on a cluster the
+    executors only see it once it has been shipped. The zip is built in a temporary file of the
+    driver, from where Spark serves it to every executor. Done once per application and package.
     """
-    import zipfile
     if module is None:
         import basketlens as module
     pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
-    key = (id(spark.sparkContext), pkg_dir)
+    key = (spark.sparkContext.applicationId, pkg_dir)
     if key in _SHIPPED:
         return
     name = os.path.basename(pkg_dir)
-    root = os.path.dirname(pkg_dir)
-    target = new_run_dir(spark, f"pyfiles-{name}").replace("file:", "")
-    path = os.path.join(target, f"{name}.zip")
+    path = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), f"{name}.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, root))
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(key)
