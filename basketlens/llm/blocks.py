@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def in_blocks(docs: DataFrame, id_col: str, text: str, block_bytes: int = BLOCK_
 
 def ask(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) -> pa.Table:
     """Requests of one block: ``keys`` sorted and distinct, ``figures`` int64 with one row per key."""
-    edges = np.searchsorted(keys, (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)))
+    edges = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
     cut = [0, *edges.tolist(), len(keys)]
     rows = [(p, a, b) for p, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
     return pa.table([pa.array([p for p, _, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()),
@@ -92,7 +93,7 @@ def told(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``column``, so that long texts don't add up."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         start, total = 0, 0
         for i, n in enumerate(lengths):
             if total and total + n > most:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import merkle, mixing, quality, sharding
+from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings
 from basketlens.llm.blocks import saved
 from basketlens.sources.tables import read_table
 
@@ -49,3 +49,46 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), merkle.as_string("own").alias("fingerprint"),
                         merkle.as_string("changed").alias("edited_fingerprint"), merkle.likeness("own", "changed").alias("near_edited"),
                         merkle.likeness("own", "following").alias("near_next"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; one seventh of them is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    scored = lm.score_texts(docs, "doc_id", "text", training=part != 2, tuning=part == 3)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 13 words or more that an earlier document has."""
+    parsed = substrings.parse_duplicates(read_table(spark, tables_dir, "documents"))
+    return parsed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "factors")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that every document belongs to, by three-word n-grams at 90 %."""
+    found = jaccard.near_duplicates(read_table(spark, tables_dir, "documents"), n=3, percent=90)
+    return found.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("part").alias("component_id"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("pii.strict", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.as_text(F.col("pii.strict")), 256).alias("base_sha256"),
+                        pii.as_text(F.col("pii.all")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoder = bpe.prepare_encoder(docs, "text", tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, "text", encoder), "ids", encoder)
+    return decoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
