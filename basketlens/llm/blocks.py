@@ -1,7 +1,7 @@
 """Corpus-wide figures for the n-grams of documents, without a row for every n-gram.
 
 Documents are dealt into blocks of a few megabytes by a hash of their id. A block names each of its
-distinct keys (n-gram hashes) once, with a figure, packed into one row per range of keys. A range
+distinct keys (n-gram hashes) once, with a figure, packed and compressed into one row per range of keys. A range
 gathers the rows of all blocks, reduces the figures of equal keys (sum or minimum) and answers each
 block in the order it asked. A key that a third of all documents hold thus costs one entry a block,
 and neither side of the exchange can meet a hot key.
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ _REQUEST = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("keys", pa.b
 _ANSWER = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("figures", pa.binary()), ("first", pa.binary())])
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as compressed bytes: all first bytes, then all second ones and so on."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unsqueeze(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read again: a cut lineage that outlives executors."""
     spark: SparkSession = df.sparkSession
@@ -48,8 +60,8 @@ def ask(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) -> pa.Tab
     cut = [0, *edges.tolist(), len(keys)]
     rows = [(p, a, b) for p, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
     return pa.table([pa.array([p for p, _, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()),
-                     pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                     pa.array([figures[a:b].astype(np.int64).tobytes() for _, a, b in rows], pa.binary())],
+                     pa.array([squeeze(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                     pa.array([squeeze(figures[a:b].astype(np.int64)) for _, a, b in rows], pa.binary())],
                     schema=_REQUEST)
 
 
@@ -60,9 +72,9 @@ def answers(requests: DataFrame, width: int, smallest: bool = False) -> DataFram
 
     def settle(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        keys = [np.cumsum(unsqueeze(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
         lengths = [len(k) for k in keys]
-        figures = np.concatenate([np.frombuffer(v, np.int64) for v in table["figures"].to_pylist()]).reshape(-1, width)
+        figures = np.concatenate([unsqueeze(v) for v in table["figures"].to_pylist()]).reshape(-1, width)
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
@@ -74,7 +86,7 @@ def answers(requests: DataFrame, width: int, smallest: bool = False) -> DataFram
         first[order] = new
         cut = np.cumsum([0, *lengths])
         return pa.table([table["block"], table["part"],
-                         pa.array([out[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
+                         pa.array([squeeze(out[a:b]) for a, b in zip(cut, cut[1:])], pa.binary()),
                          pa.array([np.packbits(first[a:b]).tobytes() for a, b in zip(cut, cut[1:])], pa.binary())],
                         schema=_ANSWER)
 
@@ -84,7 +96,7 @@ def answers(requests: DataFrame, width: int, smallest: bool = False) -> DataFram
 def told(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The answers to one block in the order of its sorted keys: figures, and where it was the first."""
     table = table.sort_by("part")
-    figures = [np.frombuffer(v, np.int64).reshape(-1, width) for v in table["figures"].to_pylist()]
+    figures = [unsqueeze(v).reshape(-1, width) for v in table["figures"].to_pylist()]
     first = [np.unpackbits(np.frombuffer(b, np.uint8), count=len(f)).astype(bool)
              for f, b in zip(figures, table["first"].to_pylist())]
     return (np.concatenate(figures), np.concatenate(first)) if figures else (np.zeros((0, width), np.int64), np.zeros(0, bool))
