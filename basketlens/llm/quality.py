@@ -67,7 +67,11 @@ def clean(text: str) -> tuple[str, int]:
 
 
 def line_figures(texts: pd.Series) -> pd.DataFrame:
-    """The figures named in ``FIGURES`` for each text."""
+    """The figures named in ``FIGURES`` for each text, from a thousand texts at a time."""
+    return pd.concat([_line_figures(texts.iloc[i:i + 1000]) for i in range(0, max(1, len(texts)), 1000)], ignore_index=True)
+
+
+def _line_figures(texts: pd.Series) -> pd.DataFrame:
     texts = texts.fillna("")
     hashes, first = word_hashes(pa.array(texts, pa.string()))
     n_words = np.diff(first)
