@@ -4,11 +4,13 @@ Sets are ordered by hash. Two sets that are similar enough share at least ``k``
 members, for any ``k``. A longer prefix costs more members but asks for more common ones, and lets a set leave
 out its ``k - 1`` most frequent members when it looks for partners. Each document therefore picks the ``k`` at which
 the members left promise the fewest candidates, by their corpus-wide frequencies; a document with too few members
-that occur elsewhere has no partner and is done. Candidates are then verified on the whole sets.
+that occur elsewhere has no partner and is done. Candidates whose parity bits differ too much can't be similar
+enough; the others are verified on the whole sets.
 
 Only groups are asked for, not all pairs: documents with equal sets count as one from the start. In each round
 a document is compared with one hashed pivot among those it shares members with, and joined groups aren't
-compared inside again. When few pairs of different groups are left, all of them are compared, so no link is lost.
+compared inside again. When few pairs of different groups are left, or a round hardly makes them fewer, all of
+them are looked at, so no link is lost.
 
 A text with fewer words than ``n`` is one n-gram; a text without words, or null, has an empty set and is alone.
 Ids are whole numbers. Rows with the same id belong to one group; rows without an id are left out.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.blocks import REQUEST, answers, ask, saved, small_batches, told
@@ -28,7 +30,10 @@ from basketlens.llm.words import mix, shingles, word_hashes
 from basketlens.session import ship_package
 
 LADDER = sorted({round(2 ** (i / 2)) for i in range(60)})
-NODES_PER_BLOCK = 20_000
+NODES_PER_BLOCK = 4_000
+PARITY = 4
+BITS = [f"p{i}" for i in range(PARITY)]
+POSTING = ["member", "id", "size", "rung", "mask", *BITS]
 
 
 def slack(size: int, percent: int) -> int:
@@ -54,6 +59,15 @@ def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def parity(members: np.ndarray) -> list[int]:
+    """``PARITY`` 64-bit words whose bits tell if an odd number of members falls on them.
+
+    Two sets differ in at least as many members as their parities differ in bits.
+    """
+    odd = np.bincount((members >> np.uint64(7)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def choose_prefix(size: int, place: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
     """(rung, for each shared member a bit mask of the rungs at which it looks for partners).
 
@@ -81,7 +95,8 @@ def choose_prefix(size: int, place: np.ndarray, frequency: np.ndarray, percent:
 
 def _prefixes(docs: DataFrame, id_col: str, text: str, n: int, percent: int) -> DataFrame:
     """id, size, two hashes of the whole set, and its members up to the longest prefix, most in one binary."""
-    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("prefix", pa.binary())])
+    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("prefix", pa.binary()),
+                        *[(b, pa.int64()) for b in BITS]])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
@@ -90,16 +105,17 @@ def _prefixes(docs: DataFrame, id_col: str, text: str, n: int, percent: int) ->
                 size = len(members)
                 h1, h2 = (int((mix(members + np.uint64(seed)).sum(dtype=np.uint64)).view(np.int64)) for seed in (1, 2))
                 most = slack(size, percent) + LADDER[rungs(size) - 1]
-                rows.append((size, h1, h2, members[:most].tobytes()))
-            size, h1, h2, prefix = zip(*rows)
+                rows.append((size, h1, h2, members[:most].tobytes(), *parity(members)))
+            size, h1, h2, prefix, *bits = zip(*rows)
             yield pa.record_batch([batch.column(id_col).cast(pa.int64()), *[pa.array(x, pa.int64()) for x in (size, h1, h2)],
-                                   pa.array(prefix, pa.binary())], schema=schema)
+                                   pa.array(prefix, pa.binary()), *[pa.array(x, pa.int64()) for x in bits]], schema=schema)
 
-    return docs.select(id_col, text).mapInArrow(read, "id long, size long, h1 long, h2 long, prefix binary")
+    return docs.select(id_col, text).mapInArrow(
+        read, "id long, size long, h1 long, h2 long, prefix binary, " + ", ".join(f"{b} long" for b in BITS))
 
 
 def _postings(nodes: DataFrame, percent: int) -> DataFrame:
-    """(member, id, size, rung, mask) of every document that may have partners."""
+    """Rows of ``POSTING`` for every document that may have partners."""
     blocks = max(1, -(-nodes.count() // NODES_PER_BLOCK))
     groups = nodes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
 
@@ -115,17 +131,18 @@ def _postings(nodes: DataFrame, percent: int) -> DataFrame:
         members, cut = members_of(table)
         frequency = told(found, 1)[0][np.unique(members, return_inverse=True)[1], 0]
         out = []
-        for doc, size, a, b in zip(table["id"].to_pylist(), table["size"].to_pylist(), cut, cut[1:]):
+        bits = zip(*[table[b].to_pylist() for b in BITS])
+        for doc, size, own, a, b in zip(table["id"].to_pylist(), table["size"].to_pylist(), bits, cut, cut[1:]):
             place = np.flatnonzero(frequency[a:b] > 1)
             rung, masks = choose_prefix(size, place, frequency[a:b][place], percent)
             masks = masks & -(1 << rung) if rung >= 0 else masks * 0
             used = np.flatnonzero(masks)
             one = np.ones(len(used), np.int64)
-            out.append((members[a:b][place[used]].view(np.int64), one * doc, one * size, one * rung, masks[used]))
-        return pa.table(dict(zip(("member", "id", "size", "rung", "mask"), map(np.concatenate, zip(*out)))))
+            out.append((members[a:b][place[used]].view(np.int64), one * doc, one * size, one * rung, masks[used], *[one * b for b in own]))
+        return pa.table(dict(zip(POSTING, map(np.concatenate, zip(*out)))))
 
     found = answers(groups.applyInArrow(ask_frequencies, REQUEST), 1)
-    return groups.cogroup(found.groupBy("block")).applyInArrow(post, "member long, id long, size long, rung long, mask long")
+    return groups.cogroup(found.groupBy("block")).applyInArrow(post, ", ".join(f"{c} long" for c in POSTING))
 
 
 def _whole_sets(docs: DataFrame, id_col: str, text: str, n: int) -> DataFrame:
@@ -139,6 +156,13 @@ def _whole_sets(docs: DataFrame, id_col: str, text: str, n: int) -> DataFrame:
     return docs.select(id_col, text).mapInArrow(read, "id long, members binary")
 
 
+def hopeful(percent: int) -> Column:
+    """Whether sizes and parities of a row and another one, its columns ending in ``_2``, allow enough similarity."""
+    apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_2"))) for b in BITS), F.lit(0))
+    return (apart * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("size_2"))) & (
+        F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -193,7 +217,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     groups = saved(postings.select("id").distinct().withColumn("part", F.col("id")), "parts")
     whole = saved(_whole_sets(docs.join(groups.select(F.col("id").alias(id_col)), id_col, "left_semi").dropDuplicates([id_col]),
                               id_col, text, n), "gram-sets")
-    seed = 0
+    second = lambda rows, columns: rows.select("member", *[F.col(c).alias(f"{c}_2") for c in columns])
+    seed, before = 0, None
     while True:
         placed = saved(postings.join(groups, "id"), "placed-postings")
         lists = placed.groupBy("member", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("member").agg(
@@ -203,23 +228,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         left = lists.agg(F.sum((F.col("n") - F.col("most")) * F.col("n")).alias("pairs"), F.sum("n").alias("rows")).first()
         if not left["pairs"]:
             break
-        if seed >= 6 or left["pairs"] <= 16 * left["rows"]:
-            few = placed.join(lists, "member").where("part != largest").select("member", "id", "size", "rung", "mask", "part", "largest")
-            other = placed.select("member", *[F.col(c).alias(f"{c}_2") for c in ("id", "size", "rung", "mask", "part")])
-            both = F.col("mask").bitwiseAND(F.col("mask_2"))
+        if left["pairs"] <= 2 * left["rows"] or before and left["pairs"] > before / 2:
+            few = placed.join(lists.select("member", "largest"), "member").where("part != largest")
             usable = F.expr("shiftright(mask & mask_2, cast(greatest(rung, rung_2) as int)) & 1") == 1
-            close = (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent)
-            pairs = few.join(other, "member").where((F.col("part") != F.col("part_2")) & usable & close & (both != 0))
+            other = second(placed, [*POSTING[1:], "part"]).withColumnRenamed("member", "member_2")
+            pairs = few.join(other, (F.col("member") == F.col("member_2")) & (F.col("part") != F.col("part_2")) & usable & hopeful(percent))
             pairs = pairs.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
             groups = components(saved(_verified(pairs, whole, percent), "links"), groups)
             break
         pivot = placed.join(lists.select("member"), "member", "left_semi").groupBy("member").agg(
-            F.min(F.struct(F.xxhash64(F.lit(seed), "id").alias("h"), "id", "part")).alias("p"))
-        pairs = placed.join(pivot, "member").where("part != p.part").groupBy("id", "p.id").agg(F.count(F.lit(1)).alias("n")).toDF("a", "b", "n")
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        links = saved(_verified(pairs, whole, percent), "links")
-        groups = saved(components(links, groups), "parts")
-        seed += 1
+            F.min_by(F.struct(*POSTING[1:], "part"), F.xxhash64(F.lit(seed), "id")).alias("p")).select("member", "p.*")
+        pairs = placed.join(second(pivot, [*POSTING[1:], "part"]), "member").where((F.col("part") != F.col("part_2")) & hopeful(percent))
+        pairs = pairs.groupBy("id", "id_2").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("id").alias("a")).agg(
+            F.max_by("id_2", F.struct("n", "id_2")).alias("b"))
+        groups = saved(components(saved(_verified(pairs, whole, percent), "links"), groups), "parts")
+        seed, before = seed + 1, left["pairs"]
     named = equal.join(groups.select(F.col("id").alias("node"), "part"), "node", "left").select(
         "size", "h1", "h2", F.coalesce("part", "node").alias("part"))
     return sets.join(named, ["size", "h1", "h2"], "left").select(
