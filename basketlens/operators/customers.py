@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.core import flag, is_return, safe_ratio, weekend_flag
@@ -67,8 +67,14 @@ def customer_rollup(lines: DataFrame) -> DataFrame:
     return agg
 
 
-def latest_date(lines: DataFrame) -> object:
-    return lines.agg(F.max("Date")).first()[0]
+def latest_date(lines: DataFrame) -> str | None:
+    """The latest order date as text: a Python datetime would pass through the session's time zone."""
+    return lines.agg(F.max("Date").cast("string")).first()[0]
+
+
+def whole_days(start: Column, end: Column) -> Column:
+    """Whole elapsed days between two dates without a zone."""
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def recency_columns(df: DataFrame, latest) -> DataFrame:
@@ -78,8 +84,8 @@ def recency_columns(df: DataFrame, latest) -> DataFrame:
     else:
         ref = F.lit(latest).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     return df.withColumns({
-        "RecencyDays": F.timestamp_diff("DAY", F.col("LastOrderDate"), ref).cast("bigint"),
-        "TenureDays": F.timestamp_diff("DAY", F.col("FirstOrderDate"), F.col("LastOrderDate")).cast("bigint"),
+        "RecencyDays": whole_days(F.col("LastOrderDate"), ref),
+        "TenureDays": whole_days(F.col("FirstOrderDate"), F.col("LastOrderDate")),
         "IsRepeatCustomer": flag(F.col("TotalOrders") > 1),
     })
 

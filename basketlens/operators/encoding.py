@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.reports import unpivot_values
 
-MAX_LEVELS = 10_000
-
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, level, n_rows) for every non-NULL value."""
@@ -24,16 +22,14 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column", "level").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct values per column. Refuses a vocabulary larger than ``max_levels`` per column."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct values per column."""
     rows = level_counts(df, columns).select("column", "level").collect()
     vocab: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         vocab[r["column"]].append(r["level"])
     for c in columns:
         vocab[c] = sorted(vocab[c], key=lambda s: s.encode("utf-8"))
-        if len(vocab[c]) > max_levels:
-            raise ValueError(f"{c} has {len(vocab[c])} levels, more than {max_levels}; not a category column")
     return vocab
 
 

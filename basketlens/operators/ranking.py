@@ -10,11 +10,15 @@ straddle a boundary.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# One task can order this many rows; the number of ranges follows from it.
+ROWS_PER_RANGE = 500_000
+
 
 def _bucket_expr(value: Column, cuts: list[float]) -> Column:
     """Index of the value range: number of cut points <= value (NULL -> -1)."""
@@ -39,15 +43,15 @@ def range_cuts(df: DataFrame, column: str, n_ranges: int) -> list[float]:
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[tuple[str, bool]],
                  value_cols: Sequence[str], prefix: str = "cum_", inclusive: bool = True,
-                 n_ranges: int = 32) -> DataFrame:
+                 n_ranges: int | None = None) -> DataFrame:
     """Add ``prefix + v`` = running sum of each value column within each group.
 
     ``order_cols`` is a list of (column, ascending); the first column drives the ranges and
     the rest break ties. The order must be total within a group for a unique result.
-    ``inclusive=False`` gives the sum of strictly earlier rows.
+    The number of ranges grows with the rows unless ``n_ranges`` sets it. ``inclusive=False`` gives the sum of strictly earlier rows.
     """
     lead, lead_asc = order_cols[0]
-    cuts = range_cuts(df, lead, n_ranges)
+    cuts = range_cuts(df, lead, n_ranges or math.ceil(df.count() / ROWS_PER_RANGE))
     b = "_range"
     # Descending order walks the ranges from the top down, NULLs placed last as in Spark's default.
     bucket = _bucket_expr(F.col(lead), cuts)
@@ -74,7 +78,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[tuple[str, bool]], name: str = "rank",
-                group_cols: Sequence[str] = (), n_ranges: int = 32) -> DataFrame:
+                group_cols: Sequence[str] = (), n_ranges: int | None = None) -> DataFrame:
     """Row number (from 1) by a total order, computed range by range (no single-task window)."""
     one = "_one"
     ranked = running_sums(df.withColumn(one, F.lit(1)), group_cols, order_cols, [one],

@@ -37,7 +37,7 @@ def parse_date(text: Column) -> Column:
         parts = [F.regexp_extract(t, pattern, g).cast("int") if g else F.lit(0) for g in groups]
         ts = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4],
                                       (parts[5] if groups[5] else F.lit(0)).cast("decimal(16,6)"))
-        out = F.when(t.rlike(pattern), ts).otherwise(out)
+        out = F.when(t.rlike(pattern) & (parts[5] < 60), ts).otherwise(out)
     return out
 
 
@@ -49,7 +49,7 @@ def _clean_number(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     t = _clean_number(text)
-    return F.when(t.rlike(INTEGER_PATTERN), F.regexp_extract(t, r"^([+-]?\d+)", 1).cast("bigint"))
+    return F.when(t.rlike(INTEGER_PATTERN), F.regexp_extract(t, r"^([+-]?\d+)", 1).try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

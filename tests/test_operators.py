@@ -11,30 +11,31 @@ from basketlens.functions.core import round_half_even, safe_ratio, seeded_hash
 from basketlens.operators import (cleaning, contracts, correlation, customers, features, imputation, metrics,
                                   personas, profile, sampling, scaling, segmentation)
 from basketlens.operators.stats import iqr_fences
+from basketlens.sources import exports
 
 
 @pytest.fixture(scope="module")
-def five_orders(spark):
-    """Five Monday orders: one price outlier, two missing coupons, customer C3 ordering once."""
-    rows = []
-    prices = [10.0, 20.0, 30.0, 40.0, 5000.0]
-    custs = ["C1", "C1", "C2", "C3", "C2"]
-    for i in range(5):
-        q = i + 1
-        rows.append((f"O{i}", dt.datetime(2024, 1, 1) + dt.timedelta(days=7 * i), custs[i], q, prices[i], 2 * q,
-                     None if i in (1, 3) else "SAVE10", q * prices[i], "Delivered"))
+def orders(spark):
+    """Made-up orders: a Saturday and a Sunday, an unknown date, guests, one very dear item, gaps."""
+    rows = [("A", dt.datetime(2023, 7, 1, 9), "ann", 1, 8.0, 4, "SUN", 8.0, "Returned"),
+            ("B", dt.datetime(2023, 7, 2, 23, 59), "ann", 3, 12.0, 4, None, 36.0, "Delivered"),
+            ("C", dt.datetime(2023, 7, 5), "bo", 2, 12.0, 3, None, 24.0, "Shipped"),
+            ("D", dt.datetime(2023, 11, 30), "cy", 5, 15.0, 0, "SUN", 75.0, "Delivered"),
+            ("E", None, "bo", 1, 21.0, 8, None, 21.0, None),
+            ("F", dt.datetime(2024, 2, 29), "bo", 2, 24.0, None, "", 48.0, "Cancelled"),
+            ("G", dt.datetime(2024, 3, 4), "di", 1, 900.0, 1, None, 900.0, "Pending")]
     schema = ("OrderID string, Date timestamp_ntz, CustomerID string, Quantity bigint, UnitPrice double, "
               "ItemsInCart bigint, CouponCode string, TotalPrice double, OrderStatus string")
     return spark.createDataFrame(rows, schema)
 
 
-def test_fences_and_single_outlier(five_orders):
-    f = iqr_fences(five_orders, ["UnitPrice"])["UnitPrice"]
-    assert f["lower"] == pytest.approx(-10.0) and f["upper"] == pytest.approx(70.0)
-    capped = cleaning.winsorize(five_orders, {"UnitPrice": f}).collect()
-    assert sum(r["UnitPrice_was_outlier"] for r in capped) == 1
-    assert max(r["UnitPrice"] for r in capped) == pytest.approx(70.0)
-    assert len(capped) == 5
+def test_fences_cap_the_dear_item(orders):
+    # Quartiles of 8 12 12 15 21 24 900 are 12 and 22.5, so the fences lie 15.75 outside them.
+    f = iqr_fences(orders, ["UnitPrice"])["UnitPrice"]
+    assert (f["lower"], f["upper"]) == (pytest.approx(-3.75), pytest.approx(38.25))
+    capped = {r["OrderID"]: r for r in cleaning.winsorize(orders, {"UnitPrice": f}).collect()}
+    assert [k for k, r in capped.items() if r["UnitPrice_was_outlier"]] == ["G"] and capped["G"]["UnitPrice"] == pytest.approx(38.25)
+    assert len(capped) == 7
 
 
 def test_published_fence_example(spark):
@@ -43,17 +44,38 @@ def test_published_fence_example(spark):
     assert (f["q1"], f["q3"], f["lower"], f["upper"]) == (4.0, 7.0, -0.5, 11.5)
 
 
-def test_order_features(five_orders):
-    out = {r["OrderID"]: r for r in features.order_features(five_orders).collect()}
-    assert all(r["CartFillRatio"] == 0.5 for r in out.values())
-    assert [k for k, r in out.items() if r["IsRepeatCustomer"] == 0] == ["O3"]
-    assert all(r["OrderDayOfWeek"] == 0 and r["IsWeekendOrder"] == 0 for r in out.values())
-    assert sum(r["CouponUsed"] for r in out.values()) == 3
+def test_order_features(orders):
+    out = {r["OrderID"]: r for r in features.order_features(orders).collect()}
+    assert [out[k]["CartFillRatio"] for k in "ABCDEF"] == [0.25, 0.75, 0.667, None, 0.125, None]
+    assert [k for k, r in out.items() if r["IsRepeatCustomer"] == 0] == ["D", "G"]
+    assert [k for k, r in sorted(out.items()) if r["IsWeekendOrder"]] == ["A", "B"]
+    assert (out["C"]["OrderDayOfWeek"], out["D"]["OrderMonth"]) == (2, 11)
 
 
-def test_sentinel_fill(five_orders):
-    filled = cleaning.fill_sentinel(five_orders, "CouponCode", "Unknown").collect()
-    assert sum(r["CouponCode"] == "Unknown" for r in filled) == 2
+def test_sentinel_fills_gaps_only(orders):
+    filled = {r["OrderID"]: r["CouponCode"] for r in cleaning.fill_sentinel(orders, "CouponCode", "none").collect()}
+    assert filled == {"A": "SUN", "B": "none", "C": "none", "D": "SUN", "E": "none", "F": "", "G": "none"}
+
+
+def test_recency_does_not_depend_on_the_session_zone(orders, spark):
+    totals = orders.groupBy("CustomerID").agg(F.count("*").alias("TotalOrders"), F.min("Date").alias("FirstOrderDate"),
+                                              F.max("Date").alias("LastOrderDate"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = customers.recency_columns(totals, customers.latest_date(orders)).collect()
+            # The reference day is 5 March 2024, 0:00.
+            assert {r["CustomerID"]: (r["RecencyDays"], r["TenureDays"]) for r in got} == {
+                "ann": (246, 1), "bo": (5, 239), "cy": (96, 0), "di": (1, 0)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_unreadable_numbers_and_dates_are_missing(spark):
+    texts = spark.createDataFrame([("12345678901234567890", "2024-01-01 10:00:60"), ("1,204.0", "2024-01-01 10:00:59")], "n string, d string")
+    got = texts.select(exports.parse_integer(F.col("n")), exports.parse_date(F.col("d")).cast("string")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (1204, "2024-01-01 10:00:59")]
 
 
 def test_rounding_and_safe_ratio(spark):
@@ -70,21 +92,21 @@ def test_seeded_hash_is_stable(spark):
     assert h == int(hashlib.md5(b"42:ORD-1").hexdigest()[:15], 16)
 
 
-def test_impute_bands(spark):
-    few = spark.createDataFrame([(f"r{i}", None if i == 0 else float(i)) for i in range(101)], "OrderID string, x double")
-    out, log = imputation.impute_auto(few, ["x"])
-    assert out.count() == 100 and log.first()["strategy"] == "drop_rows"
-    some = spark.createDataFrame([(f"r{i}", None if i <= 15 else float(i)) for i in range(1, 101)], "OrderID string, x double")
-    out, log = imputation.impute_auto(some, ["x"])
-    assert log.first()["strategy"] == "global_median"
-    assert out.where("OrderID = 'r1'").first()["x"] == pytest.approx(58.0)
-    rng = np.random.default_rng(0)
-    xs = rng.normal(size=100)
-    many = spark.createDataFrame([(f"r{i}", None if i < 30 else float(xs[i]), float(2 * xs[i])) for i in range(100)],
-                                 "OrderID string, x double, y double")
-    out, log = imputation.impute_auto(many, ["x", "y"])
-    assert out.where(F.col("x").isNull()).count() == 0
-    assert [r["strategy"] for r in log.collect()] == ["knn_imputation"]
+def test_imputation_follows_the_missing_share(spark):
+    table = lambda values: spark.createDataFrame([(f"r{i:02}", v) for i, v in enumerate(values)], "OrderID string, x double")
+    out, log = imputation.impute_auto(table([None] + [7.0] * 39), ["x"])
+    assert out.count() == 39 and log.first()["strategy"] == "drop_rows"
+    out, log = imputation.impute_auto(table([None, None, None] + [float(v * v) for v in range(17)]), ["x"])
+    assert log.first()["strategy"] == "global_median" and out.where("OrderID = 'r01'").first()["x"] == 64.0
+
+
+def test_columns_filled_by_neighbours_do_not_see_each_other(spark):
+    rows = [("a", 1.0, 10.0), ("b", 2.0, 20.0), ("c", 9.0, None), ("d", None, 20.0), ("e", None, None), ("f", 4.0, None), ("g", None, 90.0)]
+    out, log = imputation.impute_auto(spark.createDataFrame(rows, "OrderID string, x double, y double"), ["x", "y"], k=1)
+    got = {r["OrderID"]: (r["x"], r["y"]) for r in out.collect()}
+    # e knows neither column: both become the mean of the known values, 16 / 4 and 140 / 4.
+    assert got["e"] == (4.0, 35.0) and got["d"] == (2.0, 20.0) and got["f"] == (4.0, 20.0)
+    assert [r["strategy"] for r in log.collect()] == ["knn_imputation"] * 2
 
 
 def test_knn_fallback_to_mean_without_shared_features(spark):
@@ -101,32 +123,27 @@ def test_group_mode_ties_to_smallest(spark):
     assert out == {"1": "b", "2": "a", "3": "a", "4": None, "5": None}
 
 
-def test_collinear_pair(spark):
-    df = spark.createDataFrame([(i, 2 * i, i % 2, 5) for i in range(50)], "a long, b long, c long, d long")
-    pairs = correlation.collinear_pairs(df, ["a", "b", "c", "d"]).collect()
-    assert [(r["feature_a"], r["feature_b"], r["correlation"]) for r in pairs] == [("a", "b", 1.0)]
-    m = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in correlation.correlation_matrix(df, ["a", "d"]).collect()}
-    assert m[("a", "d")] is None and m[("d", "d")] is None
+def test_collinear_pairs_fall_as_well_as_rise(spark):
+    df = spark.createDataFrame([(i, 100 - 3 * i, i * i % 7, 4) for i in range(28)], "rise long, fall long, wave long, flat long")
+    pairs = correlation.collinear_pairs(df, df.columns).collect()
+    assert [({r["feature_a"], r["feature_b"]}, r["correlation"]) for r in pairs] == [({"rise", "fall"}, -1.0)]
+    whole = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in correlation.correlation_matrix(df, ["rise", "flat"]).collect()}
+    assert whole[("rise", "flat")] is None
 
 
-def test_contract_checks(spark):
-    rule = [contracts.ColumnRule("Quantity", "numeric", min_value=0.0)]
-    ok = spark.createDataFrame([(1,), (2,), (3,)], "Quantity long")
-    assert contracts.validate(ok, rule).count() == 0
-    bad = spark.createDataFrame([(1,), (-5,), (None,)], "Quantity long")
-    assert sorted(r["check"] for r in contracts.validate(bad, rule).collect()) == ["min_bound", "nullability"]
-    absent = spark.createDataFrame([(1,)], "Other long")
-    assert [r["check"] for r in contracts.validate(absent, rule).collect()] == ["presence"]
+def test_rules_report_each_breach(spark):
+    rules = [contracts.ColumnRule("ItemsInCart", "numeric", min_value=1.0, max_value=50.0)]
+    checks = lambda values, name="ItemsInCart": sorted(
+        r["check"] for r in contracts.validate(spark.createDataFrame([(v,) for v in values], f"{name} long"), rules).collect())
+    assert checks([1, 50]) == [] and checks([0, 7]) == ["min_bound"] and checks([51, None]) == ["max_bound", "nullability"]
+    assert checks([3], "Basket") == ["presence"]
 
 
-def test_scaler(spark):
-    df = spark.createDataFrame([(float(x), 1) for x in (10, 20, 30, 40, 50)], "x double, flag int")
-    scaled, sc = scaling.standardize(df, ["x"])
-    vals = [r["x"] for r in scaled.collect()]
-    assert np.mean(vals) == pytest.approx(0.0) and np.std(vals) == pytest.approx(1.0)
-    assert all(r["flag"] == 1 for r in scaled.collect())
-    new = spark.createDataFrame([(30.0, 0)], "x double, flag int")
-    assert sc.transform(new).first()["x"] == pytest.approx(0.0)
+def test_scaler_applies_to_later_rows(spark):
+    df = spark.createDataFrame([(float(x),) for x in (2, 4, 4, 4, 5, 5, 7, 9)], "x double")  # mean 5, deviation 2
+    scaled, fitted = scaling.standardize(df, ["x"])
+    assert sorted(r["x"] for r in scaled.collect()) == pytest.approx([-1.5, -0.5, -0.5, -0.5, 0, 0, 1, 2])
+    assert fitted.transform(spark.createDataFrame([(11.0,)], "x double")).first()["x"] == pytest.approx(3.0)
 
 
 def test_metric_goldens(spark):
@@ -192,30 +209,16 @@ def test_persona_golden(spark):
     assert out[1]["persona_name"] == "Budget-Conscious Deal Hunters" and out[1]["weekend_note"] == 0
 
 
-def test_silhouette_two_blobs(spark):
-    rng = np.random.default_rng(1)
-    pts = np.vstack([rng.normal(0, 1, (50, 2)), rng.normal(10, 1, (50, 2))])
-    lab = [0] * 50 + [1] * 50
-    df = spark.createDataFrame([(f"p{i}", float(x), float(y), lab[i]) for i, (x, y) in enumerate(pts)],
-                               "id string, x double, y double, l int")
-    s = segmentation.silhouettes(df, "id", ["x", "y"], ["l"], 2, block_size=30)
-    got = s.agg(F.avg("s")).first()[0]
-    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
-    lab = np.array(lab)
-    want = []
-    for i in range(100):
-        own = lab == lab[i]
-        a = d[i, own].sum() / (own.sum() - 1)
-        b = d[i, ~own].mean()
-        want.append((b - a) / max(a, b))
-    assert got == pytest.approx(np.mean(want)) and got > 0.5
-
-
-def test_kmeans_recovers_blobs(spark):
-    rng = np.random.default_rng(2)
-    pts = np.vstack([rng.normal(0, 0.5, (60, 3)), rng.normal(5, 0.5, (60, 3))])
-    df = spark.createDataFrame([(f"c{i}", *map(float, p)) for i, p in enumerate(pts)],
-                               "CustomerID string, PC1 double, PC2 double, PC3 double")
-    fits = segmentation.fit_kmeans_many(df, ["PC1", "PC2", "PC3"], [2, 3], n_init=3)
-    assert fits[2].centers[0, 0] < fits[2].centers[1, 0]
-    assert fits[3].wcss <= fits[2].wcss
+def test_silhouettes_on_a_line(spark):
+    df = spark.createDataFrame([("p", 0.0, 0), ("q", 1.0, 0), ("r", 10.0, 1), ("s", 12.0, 1), ("t", 40.0, 2)], "id string, x double, l int")
+    got = {r["id"]: r["s"] for r in segmentation.silhouettes(df, "id", ["x"], ["l"], 3, block_size=2).collect()}
+    assert got == {"p": pytest.approx(10 / 11), "q": pytest.approx(9 / 10), "r": pytest.approx(7.5 / 9.5), "s": pytest.approx(9.5 / 11.5), "t": 0.0}
+
+
+def test_kmeans_finds_the_corners(spark):
+    corners = [(0, 0, 0), (20, 0, 0), (0, 30, 0)]
+    points = [tuple(float(c + d) for c, d in zip(corner, (i % 3 - 1, i // 3 % 3 - 1, i // 9 - 1))) for corner in corners for i in range(27)]
+    df = spark.createDataFrame([(f"c{i:02}", *p) for i, p in enumerate(points)], "CustomerID string, PC1 double, PC2 double, PC3 double")
+    fits = segmentation.fit_kmeans_many(df, ["PC1", "PC2", "PC3"], [2, 3], n_init=5)
+    assert sorted(map(tuple, np.round(fits[3].centers, 6).tolist())) == sorted(tuple(map(float, c)) for c in corners)
+    assert fits[3].wcss == pytest.approx(3 * 54) and fits[3].wcss < fits[2].wcss
