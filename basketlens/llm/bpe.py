@@ -17,6 +17,7 @@ import functools
 import heapq
 import json
 import os
+import shutil
 import tempfile
 import unicodedata
 from collections import Counter
@@ -270,8 +271,9 @@ def prepare_encoder(docs: DataFrame, text: str, tokenizer: str, lexicon: int = L
     if words:
         ids = Encoder(folder).encode_words(words)
         compile_lexicon(words, [np.frombuffer(ids[w], "<u4").tolist() for w in words], folder)
-    spark.sparkContext.addFile(folder, recursive=True)
-    return os.path.basename(folder)
+    name = os.path.basename(folder)
+    spark.sparkContext.addArchive(f"{shutil.make_archive(folder, 'zip', folder)}#{name}")  # unpacked on every executor
+    return name
 
 
 def encode_texts(docs: DataFrame, text: str, encoder: str, name: str = "ids") -> DataFrame:
