@@ -12,7 +12,9 @@ explicit schema). Each micro-batch goes through ``foreachBatch``:
   *before* the current-lines table changes; a replayed batch reuses them. The month table is
   the sum of all deltas, so no order is counted twice across restarts.
 * **Customer totals** are recomputed for the customers a batch touched (old and new owner of
-  each changed order) from the updated current lines and upserted by customer bucket.
+  each changed order) from the updated current lines and upserted by customer bucket. Who was
+  touched is also written before the current lines change, so a replayed batch still knows an
+  order's old owner. A customer left without orders stays as a row of zeros that readers don't see.
 
 Progress is tracked by the stream checkpoint in the shared folder; ``availableNow`` runs
 process everything that has arrived and stop.
@@ -125,13 +127,17 @@ def run_stream(spark: SparkSession, landing: str, work: str, months: bool = Fals
         before, winners, merged = upsert_current(spark, batch, target)
         if months and not committed(spark, delta_path):
             month_deltas(before, winners).write.mode("overwrite").parquet(delta_path)
+        touched_path = f"{work}/touched_customers/batch={batch_id}"
+        if customers and not committed(spark, touched_path):
+            (before.select("CustomerID").unionByName(winners.select("CustomerID")).where(F.col("CustomerID").isNotNull())
+             .distinct().write.mode("overwrite").parquet(touched_path))
         write_buckets(merged, target)
         if customers:
-            touched = before.select("CustomerID").unionByName(winners.select("CustomerID")).where(
-                F.col("CustomerID").isNotNull()).distinct().withColumn("_cb", bucket_of("CustomerID"))
+            touched = spark.read.parquet(touched_path).select("CustomerID").withColumn("_cb", bucket_of("CustomerID"))
             cbuckets = [r[0] for r in touched.select("_cb").distinct().collect()]
             current = spark.read.parquet(target)
             fresh = customer_totals(current.join(touched.select("CustomerID"), "CustomerID", "left_semi"))
+            fresh = touched.select("CustomerID").join(fresh, "CustomerID", "left").fillna(0, ["TotalOrders", "TotalSpend", "Returns"])
             ctable = f"{work}/customer_totals"
             old = (spark.read.parquet(ctable).where(F.col("_cb").isin(*cbuckets))
                    .join(touched.select("CustomerID"), "CustomerID", "left_anti").drop("_cb")
@@ -157,7 +163,7 @@ def month_table(spark: SparkSession, work: str) -> DataFrame:
 
 
 def customer_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/customer_totals").drop("_cb")
+    return spark.read.parquet(f"{work}/customer_totals").where("TotalOrders > 0").drop("_cb")
 
 
 def run_scoring_stream(spark: SparkSession, landing: str, work: str, model, prep, model_name: str,

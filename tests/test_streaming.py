@@ -1,12 +1,15 @@
 """Streams stopped and resumed on the same checkpoint give the batch answer, counted once."""
 
+import datetime
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from basketlens.session import shared_dir
-from basketlens.sources.tables import ALL_COLUMNS, current_lines, read_table
+from basketlens.sources.tables import ALL_COLUMNS, ORDER_LINE_SCHEMA, current_lines, read_table
 from basketlens.streaming import orders as st
 
 
@@ -36,3 +39,28 @@ def test_resume_after_stop_matches_batch(spark, data_root):
     totals = {r["CustomerID"]: (r["TotalOrders"], r["Returns"]) for r in st.customer_table(spark, work).collect()}
     bt = {r["CustomerID"]: (r["TotalOrders"], r["Returns"]) for r in st.customer_totals(want).collect()}
     assert totals == bt
+
+
+def test_order_that_changes_customer_counts_once_after_a_stop(spark, monkeypatch):
+    """The stream stops after the current lines were written and before the totals are."""
+    work = f"{shared_dir(spark)}/stream-test-{uuid.uuid4().hex[:8]}"
+
+    def arrive(order, customer, day):  # made-up lines
+        known = {"OrderID": order, "CustomerID": customer, "OrderStatus": "Delivered", "LoadedAt": datetime.datetime(2024, 1, day)}
+        row = tuple(known.get(c) for c in ORDER_LINE_SCHEMA.fieldNames())
+        spark.createDataFrame([row], ORDER_LINE_SCHEMA).write.mode("append").parquet(f"{work}/landing")
+
+    arrive("o1", "c1", 1)
+    st.run_stream(spark, f"{work}/landing", work, customers=True)
+    arrive("o1", "c2", 2)
+
+    def write_then_stop(df, target, write=st.write_buckets):
+        write(df, target)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(st, "write_buckets", write_then_stop)
+        with pytest.raises(StreamingQueryException):
+            st.run_stream(spark, f"{work}/landing", work, customers=True)
+    st.run_stream(spark, f"{work}/landing", work, customers=True)
+    assert [(r["CustomerID"], r["TotalOrders"]) for r in st.customer_table(spark, work).collect()] == [("c2", 1)]
