@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.blocks import REQUEST, answers, ask, saved, small_batches, told
+from basketlens.llm.blocks import BLOCK_BYTES, REQUEST, answers, ask, saved, small_batches, told
 from basketlens.llm.words import mix, shingles, word_hashes
 from basketlens.session import ship_package
 
@@ -145,15 +146,17 @@ def _postings(nodes: DataFrame, percent: int) -> DataFrame:
     return groups.cogroup(found.groupBy("block")).applyInArrow(post, ", ".join(f"{c} long" for c in POSTING))
 
 
-def _whole_sets(docs: DataFrame, id_col: str, text: str, n: int) -> DataFrame:
-    schema = pa.schema([("id", pa.int64()), ("members", pa.binary())])
+def _packed_texts(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Compressed texts: a set's hashes don't compress, so they would take several times the room in the joins."""
+    schema = pa.schema([("id", pa.int64()), ("packed", pa.binary())])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=6).compress
         for batch in small_batches(batches, text):
-            sets = [s.tobytes() for s in gram_sets(batch.column(text), n)]
-            yield pa.record_batch([batch.column(id_col).cast(pa.int64()), pa.array(sets, pa.binary())], schema=schema)
+            packed = [compress((t or "").encode()) for t in batch.column(text).to_pylist()]
+            yield pa.record_batch([batch.column(id_col).cast(pa.int64()), pa.array(packed, pa.binary())], schema=schema)
 
-    return docs.select(id_col, text).mapInArrow(read, "id long, members binary")
+    return docs.select(id_col, text).mapInArrow(pack, "id long, packed binary")
 
 
 def hopeful(percent: int) -> Column:
@@ -163,22 +166,23 @@ def hopeful(percent: int) -> Column:
         F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        expand = zstandard.ZstdDecompressor().decompress
+        sets = lambda column: gram_sets(pa.array([expand(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string()), n)
+        for batch in small_batches(batches, "left", BLOCK_BYTES // 16):
             good = []
-            for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(sets(batch.column("left")), sets(batch.column("right"))):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_())).cast(schema)
 
-    with_sets = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
-                 .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b").select("a", "b", "left", "right"))
-    return with_sets.mapInArrow(compare, "a long, b long")
+    with_texts = (pairs.join(texts.select(F.col("id").alias("a"), F.col("packed").alias("left")), "a")
+                  .join(texts.select(F.col("id").alias("b"), F.col("packed").alias("right")), "b").select("a", "b", "left", "right"))
+    return with_texts.mapInArrow(compare, "a long, b long")
 
 
 def components(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -215,12 +219,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nodes = sets.join(equal.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     postings = saved(_postings(nodes, percent), "postings")
     groups = saved(postings.select("id").distinct().withColumn("part", F.col("id")), "parts")
-    whole = saved(_whole_sets(docs.join(groups.select(F.col("id").alias(id_col)), id_col, "left_semi").dropDuplicates([id_col]),
-                              id_col, text, n), "gram-sets")
+    whole = saved(_packed_texts(docs.join(groups.select(F.col("id").alias(id_col)), id_col, "left_semi"), id_col, text)
+                  .dropDuplicates(["id"]), "packed-texts")
     second = lambda rows, columns: rows.select("member", *[F.col(c).alias(f"{c}_2") for c in columns])
     seed, before = 0, None
     while True:
-        placed = saved(postings.join(groups, "id"), "placed-postings")
+        placed = saved(postings.join(groups, "id"), "placed-postings") if seed else postings.withColumn("part", F.col("id"))
         lists = placed.groupBy("member", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("member").agg(
             F.sum("n").alias("n"), F.max_by("part", F.struct("n", "part")).alias("largest"), F.max("n").alias("most")).where("n > most")
         lists = saved(lists, "open-lists")
@@ -228,21 +232,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         left = lists.agg(F.sum((F.col("n") - F.col("most")) * F.col("n")).alias("pairs"), F.sum("n").alias("rows")).first()
         if not left["pairs"]:
             break
+        # A list within one group stays so, and is done.
+        placed = saved(placed.join(lists.select("member"), "member", "left_semi"), "open-postings")
         if left["pairs"] <= 2 * left["rows"] or before and left["pairs"] > before / 2:
             few = placed.join(lists.select("member", "largest"), "member").where("part != largest")
             usable = F.expr("shiftright(mask & mask_2, cast(greatest(rung, rung_2) as int)) & 1") == 1
             other = second(placed, [*POSTING[1:], "part"]).withColumnRenamed("member", "member_2")
             pairs = few.join(other, (F.col("member") == F.col("member_2")) & (F.col("part") != F.col("part_2")) & usable & hopeful(percent))
             pairs = pairs.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
-            groups = components(saved(_verified(pairs, whole, percent), "links"), groups)
+            groups = components(saved(_verified(pairs, whole, n, percent), "links"), groups)
             break
-        pivot = placed.join(lists.select("member"), "member", "left_semi").groupBy("member").agg(
+        pivot = placed.groupBy("member").agg(
             F.min_by(F.struct(*POSTING[1:], "part"), F.xxhash64(F.lit(seed), "id")).alias("p")).select("member", "p.*")
         pairs = placed.join(second(pivot, [*POSTING[1:], "part"]), "member").where((F.col("part") != F.col("part_2")) & hopeful(percent))
         pairs = pairs.groupBy("id", "id_2").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("id").alias("a")).agg(
             F.max_by("id_2", F.struct("n", "id_2")).alias("b"))
-        groups = saved(components(saved(_verified(pairs, whole, percent), "links"), groups), "parts")
-        seed, before = seed + 1, left["pairs"]
+        groups = saved(components(saved(_verified(pairs, whole, n, percent), "links"), groups), "parts")
+        postings, seed, before = placed.select(*POSTING), seed + 1, left["pairs"]
     named = equal.join(groups.select(F.col("id").alias("node"), "part"), "node", "left").select(
         "size", "h1", "h2", F.coalesce("part", "node").alias("part"))
     return sets.join(named, ["size", "h1", "h2"], "left").select(
