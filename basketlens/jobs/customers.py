@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import customers as cust
 from basketlens.operators import personas as pers
+from basketlens.operators.reports import write_report
 from basketlens.operators.stats import iqr_fences
 from basketlens.sources.sql import with_current
 from basketlens.sources.tables import load_current_lines, read_table
@@ -81,8 +82,9 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.cluster_profile(feats.join(seg.select("CustomerID", F.col("Cluster").cast("int")), "CustomerID"))
 
 
-def personas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pers.personas(cluster_profile(spark, tables_dir))
+def personas(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Name and suggested action of each stored segment; also written as a report."""
+    return write_report(pers.personas(cluster_profile(spark, tables_dir)), reports, "personas")
 
 
 # --- Reference queries (DuckDB) for the jobs above whose answer is exactly stated. ---

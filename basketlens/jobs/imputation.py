@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, imputation
 from basketlens.operators.neighbors import knn
+from basketlens.operators.reports import write_report
 from basketlens.sources.sql import with_current
 from basketlens.sources.tables import NUMERIC_COLUMNS, load_current_lines
 
@@ -39,9 +40,10 @@ def _auto(spark: SparkSession, tables_dir: str):
     return imputation.impute_auto(cur, NUMERIC_COLUMNS)
 
 
-def impute_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Surviving lines with the four numeric columns routed to drop, median or k-NN filling."""
-    filled, _ = _auto(spark, tables_dir)
+def impute_auto(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Surviving lines with the four numeric columns routed to drop, median or k-NN filling; writes the decision log."""
+    filled, log = _auto(spark, tables_dir)
+    write_report(log, reports, "imputation_log")
     return filled.select("OrderID", *NUMERIC_COLUMNS)
 
 
@@ -50,12 +52,13 @@ def imputation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _auto(spark, tables_dir)[1]
 
 
-def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.15, k: int = 5) -> DataFrame:
-    """Mask 15% of known unit prices, refill by mean, median and k-NN, score against the truth."""
+def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.15, k: int = 5,
+                     reports: str | None = None) -> DataFrame:
+    """Mask 15% of known unit prices, refill by mean, median and k-NN, score against the truth; also as a report."""
     cur = load_current_lines(spark, tables_dir, ["OrderID", "UnitPrice", *KNN_FEATURES])
     base = cur.where(F.col("UnitPrice").isNotNull())
     masked = cleaning.mask_at_random(base, "UnitPrice", fraction, 42)
-    return imputation.compare_imputers(base, masked, "UnitPrice", KNN_FEATURES, k)
+    return write_report(imputation.compare_imputers(base, masked, "UnitPrice", KNN_FEATURES, k), reports, "imputer_comparison")
 
 
 # --- Reference queries (DuckDB): brute-force neighbour search over all pairs, for testing only. ---

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, encoding, features, scaling
+from basketlens.operators.reports import write_report
+from basketlens.session import new_run_dir
 from basketlens.sources.sql import with_current
 from basketlens.sources.tables import (ALL_COLUMNS, CATEGORY_COLUMNS, NUMERIC_COLUMNS,
                                        load_current_lines, read_table)
@@ -177,10 +179,17 @@ def scaling_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_order_counts(out)
 
 
-def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight preparation columns scaled to mean 0 and population std 1."""
+def standardize(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """The eight preparation columns scaled to mean 0 and population std 1.
+
+    Writes the scaling log and, unrounded, the fitted values that ``Scaler`` needs to scale new rows alike.
+    """
     base = scaling_input(spark, tables_dir).select("OrderID", *SCALED_COLUMNS)
-    scaled, _ = scaling.standardize(base, SCALED_COLUMNS)
+    scaled, scaler = scaling.standardize(base, SCALED_COLUMNS)
+    reports = reports or new_run_dir(spark, "reports")
+    write_report(scaler.log(spark), reports, "scaling_log")
+    write_report(spark.createDataFrame([(c, scaler.means[c], scaler.stds[c], scaler.sample_stds[c]) for c in SCALED_COLUMNS],
+                                       "column string, mean double, std double, sample_std double"), reports, "fitted_scaler")
     return scaled.select("OrderID", *[F.col(c).cast("double") for c in SCALED_COLUMNS])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import metrics
+from basketlens.operators.reports import write_report
 from basketlens.sources.tables import read_table
 
 
@@ -36,8 +37,9 @@ def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.pr_curve(_scored(spark, tables_dir))
 
 
-def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.model_comparison(_scored(spark, tables_dir))
+def model_comparison(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Rounded metrics per model with the best one flagged; also written as a report."""
+    return write_report(metrics.model_comparison(_scored(spark, tables_dir)), reports, "model_metrics")
 
 
 # --- Reference queries (DuckDB) for the jobs above. ---

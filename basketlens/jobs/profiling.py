@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.core import is_return, safe_ratio, weekend_flag
 from basketlens.operators import contracts, correlation, features, profile
+from basketlens.operators.reports import write_report
 from basketlens.sources.sql import with_current
 from basketlens.sources.tables import ALL_COLUMNS, NUMERIC_COLUMNS, load_current_lines, read_table
 
@@ -115,11 +116,12 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str, rsd: float =
     return est.select("month_end", "n_lines", F.coalesce("_exact", "_est").alias("customers_approx"))
 
 
-def validate_order_lines(spark: SparkSession, tables_dir: str, rule_set: str = "raw") -> DataFrame:
-    """Failures of the current lines against one rule set of the contract table (data untouched)."""
+def validate_order_lines(spark: SparkSession, tables_dir: str, rule_set: str = "raw",
+                         reports: str | None = None) -> DataFrame:
+    """Failures of the current lines against one rule set of the contract table; also written as a report."""
     cur = load_current_lines(spark, tables_dir, ALL_COLUMNS)
     rules = contracts.load_rules(read_table(spark, tables_dir, "column_rules"), rule_set)
-    return contracts.validate(cur, rules)
+    return write_report(contracts.validate(cur, rules), reports, "contract_failures")
 
 
 def unexpected_values(spark: SparkSession, tables_dir: str, rule_set: str = "raw") -> DataFrame:
