@@ -69,7 +69,8 @@ def _edge(cuts: list[float], idx: Column, low: bool) -> Column:
     n = len(cuts)
     if n == 0:
         return F.lit(-_INF if low else _INF)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
+    # One folded literal, however many cuts there are.
+    arr = F.split(F.lit(",".join(repr(float(c)) for c in cuts)), ",").cast("array<double>")
     return (F.when(idx < 0, F.lit(-_INF)).when(idx >= n, F.lit(_INF))
             .otherwise(F.element_at(arr, idx + F.lit(1))))
 
@@ -77,8 +78,8 @@ def _edge(cuts: list[float], idx: Column, low: bool) -> Column:
 def _quantile_cuts(donors: DataFrame, features: Sequence[str], n_bins: int) -> list[list[float]]:
     if n_bins <= 1:
         return [[] for _ in features]
-    probs = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)])
-    row = donors.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10_000).alias(f"q{j}")
+    probs = F.split(F.lit(",".join(repr(i / n_bins) for i in range(1, n_bins))), ",").cast("array<double>")
+    row = donors.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, max(10_000, 4 * n_bins)).alias(f"q{j}")
                        for j, c in enumerate(features)]).first()
     return [sorted({float(v) for v in (row[f"q{j}"] or []) if v is not None}) for j in range(len(features))]
 
@@ -135,7 +136,7 @@ def knn(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
     # cell occupancy (sum of n_c^2 / n, the cell size a random donor sees) first reaches
     # `points_per_cell`. This adapts to correlated and heavy-tailed coordinates, where
     # per-dimension quantiles alone would leave a few very crowded cells.
-    fine_bins = max(2, min(4096, int(math.ceil(n_donors ** 0.5))))
+    fine_bins = max(2, math.ceil(n_donors ** 0.5))
     base_cuts = _quantile_cuts(groups, xs, fine_bins)
     max_level = max((math.ceil(math.log2(len(c) + 1)) for c in base_cuts), default=0)
     _t = time.time()
