@@ -39,12 +39,18 @@ WIDE = {
     "card": r"(?<![0-9A-Za-z])[0-9](?:[ .-]?[0-9]){12,18}+(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])[(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,14}+(?![0-9A-Za-z])",
 }
+# Quick tests that hold wherever the pattern has a match that can pass: most texts need no closer look.
+STRICT_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{3}|[0-9][ -][0-9]", "phone": r"\+[0-9]"}
+WIDE_NEEDS = {"email": r"@|dot|[\[(] ?at ?[\])]", "ip": r"[0-9] ?\[?\.", "card": "[0-9]{3}|[0-9][ .-][0-9]", "phone": r"[0-9][ ().-]{0,2}[0-9]"}
 FEATURES = ["kind", "digits", "length", "groups", "luhn", "first_group", "longest_group", "opens", "dots", "spelled",
             "names_kind", "names_other", "glued_before", "glued_after"]
 
 
-def spans(text: Column, kind: str, pattern: str) -> Column:
-    """Leftmost matches that don't overlap, as structs of start, kind's place, end and value."""
+def spans(text: Column, kind: str, pattern: str, needed: str) -> Column:
+    """Leftmost matches that don't overlap, as structs of start, kind's place, end and value.
+
+    ``needed`` is a pattern found in every text with a match.
+    """
     whole = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, whole, F.lit(0)).alias("value"))
     nothing = F.expr("CAST(array() AS array<struct<start: int, kind: int, end: int, value: string>>)")
@@ -56,7 +62,6 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
         one = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(one))).alias("found"))
 
-    needed = {"email": r"@|dot", "ip": r"[0-9]\]?\.|\[\.", "card": "[0-9]{3}|[0-9][ -][0-9]", "phone": r"[0-9][ ().-]{0,2}[0-9]"}[kind]
     return F.when(text.rlike(needed), F.aggregate(parts, start, add, lambda done: done["found"])).otherwise(nothing)
 
 
@@ -77,7 +82,7 @@ def strict_spans(text: Column) -> Column:
         "card": lambda s: n(s).between(14, 19) & luhn(digits_of(s["value"])),
         "phone": lambda s: n(s).between(10, 15),
     }
-    return F.concat(*[F.filter(spans(text, k, STRICT[k]), checks[k]) for k in KINDS])
+    return F.concat(*[F.filter(spans(text, k, STRICT[k], STRICT_NEEDS[k]), checks[k]) for k in KINDS])
 
 
 def candidate_features(text: Column, span: Column) -> Column:
@@ -127,7 +132,7 @@ def examples(n: int = EXAMPLES, seed: int = 3) -> list[tuple[str, int]]:
 
 
 def wide_spans(text: Column) -> Column:
-    return F.concat(*[spans(text, k, WIDE[k]) for k in KINDS])
+    return F.concat(*[spans(text, k, WIDE[k], WIDE_NEEDS[k]) for k in KINDS])
 
 
 @functools.lru_cache(maxsize=4)

@@ -184,6 +184,15 @@ def test_personal_data(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_spelled_addresses_need_no_other_mark(spark):
+    """Made-up addresses, each the only thing in its text that could give it away."""
+    texts = ["please mail jo (at) example.org today", "write to ann [at] example.org", "server 10 . 20 . 30 . 40 is down"]
+    found = pii.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r[0] for r in found.select(pii.as_text(F.col("pii.all"))).collect()][:2] == ["email:12:31", "email:9:29"]
+    wide = found.select(F.transform(pii.wide_spans(F.col("text")), lambda s: s["value"])).collect()
+    assert "10 . 20 . 30 . 40" in wide[2][0]
+
+
 def test_main_text_of_unseen_pages(spark):
     """Held-out accuracy: pages from the same generator with another seed, and one with character references."""
     pages, wanted = [], []
