@@ -2,9 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual form are found by pattern and
 check. Wider patterns then propose further spans of the same kinds, also overlapping ones: numbers without a country
-code, spelled-out addresses, card numbers with a slip. Boosted trees judge these candidates by their form and
-by the text around them. Per kind, the threshold is the lowest at which ``PRECISION`` of the accepted examples
-held back from training were right. Of overlapping accepted candidates the surest stays.
+code, spelled-out addresses, card numbers with a slip. A candidate may begin at every group of digits, and ends
+both after the longest run and after a usual grouping, so a number next to another one is proposed by itself too.
+Boosted trees judge these candidates by their form and by the text around them. Per kind, the threshold is the
+lowest at which ``PRECISION`` of the accepted examples held back from training were right. Accepted candidates are
+taken from the surest on, each unless it overlaps one taken before.
 
 The trees learn from ``EXAMPLES`` made-up sentences, so fitting doesn't depend on the texts. Every text is
 judged by itself with built-in functions; nothing is shuffled. Positions are code points, ends exclusive. A null
@@ -14,7 +16,9 @@ text is empty. Repeated rows get equal spans; other columns are carried along, b
 from __future__ import annotations
 
 import functools
+import itertools
 import random
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +37,33 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WIDE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?(?:@|[\[(] ?at ?[\])]) ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(] ?dot ?[\])] ?| dot )[A-Za-z0-9-]++)++"
-             r"| at [A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)++)",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\.|\[\.\]) ?[0-9]{1,3}){3}(?![0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[ .-]?[0-9]){12,18}+(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])[(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,14}+(?![0-9A-Za-z])",
+    "email": [r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: ?(?:@|[\[(] ?at ?[\])]) ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(] ?dot ?[\])] ?| dot )[A-Za-z0-9-]++)++"
+              r"| at [A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)++)"],
+    "ip": [r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\.|\[\.\]) ?[0-9]{1,3}){3}(?![0-9])"],
+    "card": [r"(?<![0-9A-Za-z])[0-9](?:[ .-]?[0-9]){12,18}+(?![0-9A-Za-z])",
+             # Four fours, 4-6-5, one run.
+             r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{13,19})(?![0-9A-Za-z])"],
+    "phone": [r"(?<![0-9A-Za-z])[(]?[0-9](?:[ ().-]{0,2}+[0-9]){6,14}+(?![0-9A-Za-z])",
+              # 3-3-4 with or without brackets and a leading 1, pairs or blocks after a zero, one run.
+              r"(?<![0-9A-Za-z])(?:(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}"
+              r"|(?:\(?0[0-9]{1,2}\)?[ -][0-9]{3,4}|\(?0[0-9]{3,4}\)?[ -][0-9]{3})[ -]?[0-9]{3,4}|[0-9]{7,15})(?![0-9A-Za-z])"],
 }
 # Quick tests that hold wherever the pattern has a match that can pass: most texts need no closer look.
 STRICT_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{3}|[0-9][ -][0-9]", "phone": r"\+[0-9]"}
 WIDE_NEEDS = {"email": r"@|dot|[\[(] ?at ?[\])]", "ip": r"[0-9] ?\[?\.", "card": "[0-9]{3}|[0-9][ .-][0-9]", "phone": r"[0-9][ ().-]{0,2}[0-9]"}
 FEATURES = ["kind", "digits", "length", "groups", "luhn", "first_group", "longest_group", "opens", "dots", "spelled",
-            "names_kind", "names_other", "glued_before", "glued_after"]
+            "names_kind", "names_other", "glued_before", "glued_after", "number_before", "usual"]
 
 
-def spans(text: Column, kind: str, pattern: str, needed: str) -> Column:
-    """Leftmost matches that don't overlap, as structs of start, kind's place, end and value.
+def spans(text: Column, kind: str, pattern: str, needed: str, overlapping: bool = False) -> Column:
+    """Matches as structs of start, kind's place, end and value: leftmost ones, or one from every possible start.
 
-    ``needed`` is a pattern found in every text with a match.
+    ``needed`` is a pattern found in every text with a match. A pattern for ``overlapping`` matches has no groups.
     """
-    whole = F.lit(pattern)
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, whole, F.lit(0)).alias("value"))
+    if overlapping:  # only the first character is used up
+        pattern = f"(?=({pattern}))."
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(overlapping)))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
     nothing = F.expr("CAST(array() AS array<struct<start: int, kind: int, end: int, value: string>>)")
     start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
 
@@ -60,7 +71,7 @@ def spans(text: Column, kind: str, pattern: str, needed: str) -> Column:
         begin = done["at"] + F.char_length(part["gap"])
         end = begin + F.coalesce(F.char_length(part["value"]), F.lit(0))
         one = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(one))).alias("found"))
+        return F.struct((begin + 1 if overlapping else end).alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(one))).alias("found"))
 
     return F.when(text.rlike(needed), F.aggregate(parts, start, add, lambda done: done["found"])).otherwise(nothing)
 
@@ -102,23 +113,39 @@ def candidate_features(text: Column, span: Column) -> Column:
         "dots": F.regexp_count(value, F.lit(r"\.")), "spelled": one(value.rlike(r"[\[(] ?(?:at|dot)| dot ")),
         "names_kind": one(F.regexp_like(before, own)),
         "names_other": one(before.rlike(r"order|invoice|isbn|ref\b|\bno\b|number|version|page|price|date|total|serial|\bid\b")),
-        "glued_before": one(before.rlike(r"[\p{L}0-9#_=/:$€.-]$")), "glued_after": one(after.rlike(r"^(?:[\p{L}_=/%€$-]|[.,:][0-9])")),
+        "glued_before": one(before.rlike(r"[\p{L}0-9#_=/:$€.-]$")), "glued_after": one(after.rlike(r"^(?:[\p{L}_=/%€$-]|[.,:][0-9]|\[\.)")),
+        "usual": one((F.size(groups) > 1) & value.rlike("|".join(f"^{WIDE[k][1]}$" for k in ("card", "phone")))),
+        "number_before": F.length(F.regexp_extract(before, r"([0-9]+)[ ().-]{0,2}$", 1)),
     }
     return F.struct(*[columns[f].cast("double").alias(f) for f in FEATURES])
 
 
-def examples(n: int = EXAMPLES, seed: int = 3) -> list[tuple[str, int]]:
-    """Made-up sentences with one number or address each, and 1 where it is personal data."""
+def examples(n: int = EXAMPLES, seed: int = 3) -> list[tuple[str, list[str]]]:
+    """Made-up sentences with numbers or addresses, and ``start:end`` of those that are personal data."""
     pick = random.Random(seed)
     d = lambda k: "".join(pick.choice("0123456789") for _ in range(k))
     word = lambda: "".join(pick.choice(["an", "re", "to", "mi", "sel", "der", "ou", "ti"]) for _ in range(pick.randint(1, 4)))
+    phone = lambda: pick.choice([f"<({d(3)}) {d(3)}-{d(4)}>", f"<{d(3)}-{d(3)}-{d(4)}>", f"<{d(3)} {d(3)} {d(4)}>"])
+
+    def card() -> str:
+        """Two of three have the right check digit, the others a slip."""
+        n = [int(c) for c in d(15)]
+        right = -sum(x if i % 2 else 2 * x - 9 * (x > 4) for i, x in enumerate(n)) % 10
+        n = "".join(map(str, [*n, pick.choice([right, right, (right + 1) % 10])]))
+        return f"<{pick.choice([' ', '-', '']).join(n[i:i + 4] for i in range(0, 16, 4))}>"
+
+    abroad = lambda: pick.choice([f"<0{pick.randint(1, 9)} {d(2)} {d(2)} {d(2)} {d(2)}>", f"<0{d(2)} {d(4)} {d(4)}>", f"<1-{d(3)}-{d(3)}-{d(4)}>"])
+    number = lambda: pick.choice([d(5), d(3), f"20{d(2)}", f"20{d(2)}-{pick.randint(10, 12)}-{pick.randint(10, 28)}"])
+    server = lambda: f"<{pick.randint(11, 223)}[.]{pick.randint(0, 255)}[.]{pick.randint(0, 255)}[.]{pick.randint(1, 254)}>"
+    # Between the angle brackets, which are taken out again, stands what is personal.
     personal = [
-        lambda: f"{pick.choice(['call', 'phone', 'tel', word()])} ({d(3)}) {d(3)}-{d(4)}", lambda: f"{pick.choice(['call', 'fax', word()])} {d(3)}-{d(3)}-{d(4)}",
-        lambda: f"{pick.choice(['mobile', 'phone', word()])} {d(3)} {d(3)} {d(4)}", lambda: f"{pick.choice(['card', 'visa', word()])} {d(4)} {d(4)} {d(4)} {d(4)}",
-        lambda: f"{word()} {d(16)}", lambda: f"{pick.choice(['card', word()])} {d(4)}-{d(4)}-{d(4)}-{d(4)}",
-        lambda: f"{pick.choice(['mail', 'contact', word()])} {word()}.{word()} [at] {word()} [dot] com",
-        lambda: f"{pick.choice(['mail', word()])} {word()} (at) {word()}.org", lambda: f"{pick.choice(['write to', word()])} {word()} at {word()} dot com",
-        lambda: f"{pick.choice(['server', 'ip', word()])} {pick.randint(11, 223)}[.]{pick.randint(0, 255)}[.]{pick.randint(0, 255)}[.]{pick.randint(1, 254)}",
+        lambda: f"{pick.choice(['call', 'phone', 'tel', 'fax', 'mobile', word()])} {phone()}", lambda: f"{pick.choice(['call', word()])} {phone()}",
+        lambda: f"{pick.choice(['tel', 'call', word()])} {abroad()}", lambda: f"{pick.choice(['card', 'visa', word()])} {card()}",
+        lambda: f"{number()} {phone()}", lambda: f"{phone()} {number()}", lambda: f"{phone()} {phone()}", lambda: f"{number()} {abroad()}",
+        lambda: f"{number()} {card()}", lambda: f"{card()} {number()}", lambda: f"{card()} {card()}",
+        lambda: f"{pick.choice(['mail', 'contact', word()])} <{word()}.{word()} [at] {word()} [dot] com>",
+        lambda: f"{pick.choice(['mail', word()])} <{word()} (at) {word()}.org>", lambda: f"{pick.choice(['write to', word()])} <{word()} at {word()} dot com>",
+        lambda: f"{pick.choice(['server', 'ip', word()])} {server()}", lambda: f"{d(1)}. {server()}", lambda: f"{pick.choice([d(1), d(2)])}. {server()}",
     ]
     other = [
         lambda: f"{word()} 20{d(2)}-{pick.randint(10, 12)}-{pick.randint(10, 28)} {pick.randint(10, 23)}", lambda: f"order no {d(pick.randint(7, 16))}",
@@ -128,30 +155,44 @@ def examples(n: int = EXAMPLES, seed: int = 3) -> list[tuple[str, int]]:
         lambda: f"{word()} at {word()}.{word()}", lambda: f"{word()} at {word()}. {word()}", lambda: f"{word()} {d(7)}", lambda: f"{word()} #{d(9)}",
         lambda: f"{word()} {d(pick.randint(20, 30))}", lambda: f"{word()} {d(1)} {d(1)} {d(1)} {d(1)} {d(1)} {d(1)} {d(1)} {d(1)}",
     ]
-    return [(f"{word()} {word()} {pick.choice(personal if i % 2 else other)()}{pick.choice([' ', '. ', ', '])}{word()}", i % 2) for i in range(n)]
+    made = []
+    for i in range(n):
+        parts = re.split("[<>]", f"{word()} {word()} {pick.choice(personal if i % 2 else other)()}{pick.choice([' ', '. ', ', '])}{word()}")
+        ends = list(itertools.accumulate(map(len, parts)))
+        made.append(("".join(parts), [f"{ends[k - 1]}:{ends[k]}" for k in range(1, len(parts), 2)]))
+    return made
 
 
 def wide_spans(text: Column) -> Column:
-    return F.concat(*[spans(text, k, WIDE[k], WIDE_NEEDS[k]) for k in KINDS])
+    """Candidates of all kinds, some of them more than once."""
+    return F.concat(*[spans(text, k, pattern, WIDE_NEEDS[k], overlapping=True) for k in KINDS for pattern in WIDE[k]])
 
 
 @functools.lru_cache(maxsize=4)
 def fitted(application: str) -> tuple[BoostedTrees, tuple[float, ...]]:
     """Trees, and the margin from which on a candidate of each kind is accepted; fitted once per application."""
     spark = SparkSession.getActiveSession()
-    rows = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(examples())], "i int, text string, label int")
+    rows = spark.createDataFrame([(i, t, own) for i, (t, own) in enumerate(examples())], "i int, text string, own array<string>")
     text = F.col("text")
-    rows = rows.select("i", F.col("label").cast("double"), "text", F.explode(wide_spans(text)).alias("span"))
-    rows = rows.select("i", "label", candidate_features(text, F.col("span")).alias("f")).select("i", "label", "f.*").cache()
+    rows = rows.select("i", "own", "text", F.explode(F.array_distinct(wide_spans(text))).alias("span"))
+    label = F.array_contains("own", F.concat_ws(":", "span.start", "span.end")).cast("double").alias("label")
+    rows = rows.select("i", "span.start", "span.end", label, candidate_features(text, F.col("span")).alias("f")).select("i", "start", "end", "label", "f.*").cache()
     # Examples alternate between the labels, so every fourth pair is held back.
     held = F.floor(F.col("i") / 2) % 4 == 0
-    trees = BoostedTrees.fit(rows.where(~held), FEATURES, "label")
-    judged = rows.where(held).select("kind", "label", trees.margin([F.col(f) for f in FEATURES]).alias("margin")).collect()
+    trees = BoostedTrees.fit(rows.where(~held), FEATURES, "label", rounds=30)
+    judged = rows.where(held).select("i", "start", "end", "kind", "label", trees.margin([F.col(f) for f in FEATURES]).alias("margin")).collect()
     rows.unpersist()
+    # As in texts, a candidate counts only if no surer one overlaps it.
+    taken, chosen = {}, []
+    for r in sorted(judged, key=lambda r: (-r["margin"], r["start"] - r["end"], r["kind"], r["start"])):
+        others = taken.setdefault(r["i"], [])
+        if all(r["end"] <= o["start"] or o["end"] <= r["start"] for o in others):
+            others.append(r)
+            chosen.append(r)
     cuts = []
     for kind in range(len(KINDS)):
         right, best = 0, float("inf")
-        for n, r in enumerate(sorted((r for r in judged if r["kind"] == kind), key=lambda r: -r["margin"]), 1):
+        for n, r in enumerate((r for r in chosen if r["kind"] == kind), 1):
             right += r["label"] > 0
             if right >= PRECISION * n and r["margin"] > 0:
                 best = r["margin"]
@@ -174,11 +215,16 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     margin = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
                                 (trees.margin([s["f"][f] for f in FEATURES]) - limit(s)).alias("sure"))
-    better = lambda a, b: overlaps(a, b) & (F.struct(b["sure"], b["end"] - b["start"], -b["kind"]) > F.struct(a["sure"], a["end"] - a["start"], -a["kind"]))
+    ranked = lambda s: F.struct((-s["sure"]).alias("doubt"), (s["start"] - s["end"]).alias("shortness"), s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+
+    def take(taken: Column, s: Column) -> Column:
+        return F.when(F.exists(taken, lambda b: overlaps(s, b)), taken).otherwise(F.concat(taken, F.array(s)))
+
     out = docs.withColumn("_strict", strict_spans(value)).withColumn("_wide", wide_spans(value))
     out = out.withColumn("_wide", F.filter("_wide", lambda s: ~F.exists("_strict", lambda b: overlaps(s, b))))
     out = out.withColumn("_wide", F.transform("_wide", judge)).withColumn("_wide", F.filter(F.transform("_wide", margin), lambda s: s["sure"] >= 0))
-    out = out.withColumn("_wide", F.filter("_wide", lambda s: ~F.exists("_wide", lambda b: better(s, b))))
+    out = out.withColumn("_wide", F.array_sort(F.transform("_wide", ranked)))
+    out = out.withColumn("_wide", F.aggregate("_wide", F.filter("_wide", lambda s: F.lit(False)), take))
     strict, wide = F.transform("_strict", plain), F.transform("_wide", plain)
     return out.withColumn("pii", F.struct(F.array_sort(strict).alias("strict"), F.array_sort(F.concat(strict, wide)).alias("all"))).drop("_strict", "_wide")
 

@@ -193,6 +193,23 @@ def test_spelled_addresses_need_no_other_mark(spark):
     assert "10 . 20 . 30 . 40" in wide[2][0]
 
 
+def test_numbers_next_to_others_are_found_by_themselves(spark):
+    """Made-up phone and card numbers behind or before a postcode or a date, and two side by side."""
+    cases = [("Springfield 62704 [555-123-4567] ask for Jo", "phone"),
+             ("on 2024-05-12 [(555) 123-4567] rang", "phone"), ("call [555 123 4567] 62704 Springfield", "phone"),
+             ("75001 [06 12 34 56 78] Paris", "phone"), ("paid 2024 [4111 1111 1111 1111] today", "card")]
+    texts = [re.sub(r"[\[\]]", "", t) for t, _ in cases]
+    want = []
+    for text, kind in cases:
+        marks = [m.start() - i for i, m in enumerate(re.finditer(r"[\[\]]", text))]
+        want.append(",".join(f"{kind}:{a}:{b}" for a, b in zip(marks[::2], marks[1::2])))
+    found = pii.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r[0] for r in found.select(pii.as_text(F.col("pii.all"))).collect()] == want
+    side_by_side = spark.createDataFrame([("ring 555-123-4567 555-987-6543 today",)], "text string")
+    proposed = side_by_side.select(F.transform(pii.wide_spans(F.col("text")), lambda s: s["value"])).first()[0]
+    assert {"555-123-4567", "555-987-6543"} <= set(proposed)
+
+
 def test_main_text_of_unseen_pages(spark):
     """Held-out accuracy: pages from the same generator with another seed, and one with character references."""
     pages, wanted = [], []
