@@ -2,8 +2,8 @@
 
 A line goes when one of these rules fails:
 
-* punctuation: it has ``SHORT_LINE`` words or more and no sentence mark, or symbols and exclamation marks
-  make up more than a tenth of its characters;
+* punctuation: it has ``SHORT_LINE`` words or more and its paragraph, the neighbouring lines up to an empty one,
+  has no sentence mark of any script; or symbols and exclamation marks make up more than a tenth of its characters;
 * navigation: it is a list of links or menu entries, cut up by bars, bullets or arrows;
 * boilerplate: it repeats an earlier line of the document, or one word sequence fills most of it.
 
@@ -34,11 +34,19 @@ FIGURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 NOISE = "#*$%&<>!^~{}=\\"
 MENU = ("|", "•", "·", "»", "›", ">", "→", "/")
 _MARKS = re.compile(f"[{re.escape(NOISE + ''.join(MENU))}]")
-_SENTENCE = re.compile(r"[.!?:;…。！？]")
+# Unicode's sentence terminals, colons, semicolons and ellipses; Thai and Lao end sentences with a space.
+_SENTENCE = re.compile(
+    r"[.!?:;…：；\u037e\u0589\u061b\u061d-\u061f\u06d4\u0700-\u0702\u07f9\u0837\u0839\u083d\u083e\u0964\u0965\u0f0d-\u0f12\u104a\u104b"
+    r"\u1362\u1367\u1368\u166e\u1735\u1736\u17d4\u17d5\u1803\u1809\u1944\u1945\u1aa8-\u1aab\u1b4e\u1b4f\u1b5a\u1b5b\u1b5e\u1b5f\u1b7d-\u1b7f"
+    r"\u1c3b\u1c3c\u1c7e\u1c7f\u2024\u203c\u203d\u2047-\u2049\u2cf9-\u2cfb\u2e2e\u2e3c\u2e53\u2e54\u3002\ua4ff\ua60e\ua60f\ua6f3\ua6f7"
+    r"\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c8\ua9c9\uaa5d-\uaa5f\uaaf0\uaaf1\uabeb\ufe52\ufe56\ufe57\uff01\uff0e\uff1f\uff61"
+    r"\U00010a56\U00010a57\U00011047\U00011048\U000110be-\U000110c1\U00011141-\U00011143\U000111c5\U000111c6\U00011238\U00011239"
+    r"\U0001144b\U0001144c\U000115c2\U000115c3\U00011641\U00011642\U00011944\U00011946\U00011c41\U00011c42\U00016a6e\U00016a6f]"
+    r"|[\u0e01-\u0eff] ")
 
 
 def good_line(line: str, words: list[str], marked: bool = True) -> bool:
-    """The rules for one line with words; repeats of earlier lines are judged by the caller.
+    """The rules for one line with words; repeats of earlier lines and sentence marks are judged by the caller.
 
     ``marked`` is false where the text is known to hold no symbols and no menu marks at all.
     """
@@ -48,22 +56,28 @@ def good_line(line: str, words: list[str], marked: bool = True) -> bool:
             return False
         if sum(map(line.count, NOISE)) * 10 > len(line):
             return False
-    return n < SHORT_LINE or (_SENTENCE.search(line) is not None and len(set(words)) * 5 > n)
+    return n < SHORT_LINE or len(set(words)) * 5 > n
 
 
 def clean(text: str) -> tuple[str, int]:
     """The lines that pass, joined again, and how many words they hold."""
-    seen, out, kept = set(), [], 0
+    seen, out, kept, paragraph = set(), [], 0, []
     marked = _MARKS.search(text) is not None
-    for line in text.split("\n"):
+    for line in [*text.split("\n"), ""]:  # the added line ends the last paragraph
         words = line.split()
         if words:
-            if line in seen or not good_line(line, words, marked):
-                continue
-            seen.add(line)
-            kept += len(words)
+            if good_line(line, words, marked):
+                paragraph.append((line, len(words)))
+            continue
+        fresh = {line: n for line, n in paragraph if line not in seen}
+        if not any(map(_SENTENCE.search, fresh)):
+            fresh = {line: n for line, n in fresh.items() if n < SHORT_LINE}
+        seen.update(fresh)
+        out += fresh
+        kept += sum(fresh.values())
+        paragraph = []
         out.append(line)
-    return "\n".join(out), kept
+    return "\n".join(out[:-1]), kept
 
 
 def line_figures(texts: pd.Series) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -171,6 +172,19 @@ def test_quality_figures_and_verdicts(spark, empty):
     assert quality.judge_documents(empty).count() == 0
 
 
+def test_wrapped_prose_and_other_scripts_stay():
+    """Made-up prose: sentences longer than a line, and such that end in the marks of other scripts."""
+    pick = random.Random(4)
+    sentence = lambda end, n=30: " ".join(pick.choices(WORDS, k=n)) + end
+    wrapped = "\n\n".join("\n".join(textwrap.wrap(" ".join(sentence(".") for _ in range(4)), 80)) for _ in range(3))
+    assert quality.clean(wrapped) == (wrapped, 360)
+    for end in ("।", " ۔", "။", "።", "؟", "。"):
+        text = "\n\n".join(sentence(end) for _ in range(3))
+        assert quality.clean(text)[0] == text
+    # A paragraph without any mark still goes, its short lines stay.
+    assert quality.clean(f"Heading\n{sentence('')}\n\n{wrapped}")[0] == f"Heading\n\n{wrapped}"
+
+
 def test_personal_data(spark, empty):
     text = "Mail a.b@c.example.org now, 10.0.0.300 or 10.0.0.1; é +1 (988) 555-0100 card 4111 1111 1111 1111."
     other = ["call (988) 555-0100 today", "write to jo at example dot com", "order no 9885550100", None, "", "1" * 3000, "a" * 20000]
