@@ -53,28 +53,27 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; a word never reaches over the start of a text."""
-    inside = ~_SPACE[data]
-    before = np.zeros(len(data), bool)
+def runs_of(inside: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every run of marked bytes; a run never reaches over the start of a text."""
+    before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
-    first = rows[:-1][rows[:-1] < len(data)]
+    first = rows[:-1][rows[:-1] < len(inside)]
     before[first] = False
     starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(data), bool)
+    after = np.zeros(len(inside), bool)
     after[:-1] = inside[1:]
     after[first[first > 0] - 1] = False
     return starts, np.flatnonzero(inside & ~after) + 1
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, index of each text's first word and the total).
+def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word."""
+    return runs_of(~_SPACE[data], rows)
 
-    ``lower`` reads A-Z as a-z and leaves all other letters as they are.
-    """
-    data, rows = utf8_buffer(texts)
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of the bytes of every span; spans may overlap as long as their starts and ends never step back."""
     table = _LOWER_BYTE if lower else _BYTE
-    starts, ends = word_spans(data, rows)
     hashes = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):  # pieces of about a megabyte keep the running sums small
@@ -86,7 +85,17 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple
         s, e = starts[i:j] - lo, ends[i:j] - lo
         hashes[i:j] = mix((total[e] - total[s]) * down[s] + (e - s).astype(np.uint64))
         i = j
-    return hashes, np.searchsorted(starts, rows)
+    return hashes
+
+
+def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, index of each text's first word and the total).
+
+    ``lower`` reads A-Z as a-z and leaves all other letters as they are.
+    """
+    data, rows = utf8_buffer(texts)
+    starts, ends = word_spans(data, rows)
+    return span_hashes(data, starts, ends, lower), np.searchsorted(starts, rows)
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -112,3 +121,34 @@ def whole_runs(first: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, bool)
     text = rows_of(first)
     return text[: total - n + 1] == text[n - 1:]
+
+
+_LOWER_CASE = np.arange(256, dtype=np.uint8)
+_LOWER_CASE[65:91] += 32
+_LATIN = np.zeros(256, bool)
+_LATIN[65:91] = _LATIN[97:123] = True
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The same UTF-8 bytes with A-Z read as a-z."""
+    return _LOWER_CASE[data]
+
+
+def letter_runs(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every run of the letters A-Z, a-z and U+00C0 to U+00FF (in UTF-8, C3 and one more byte)."""
+    lead = data == 0xC3
+    inside = _LATIN[data] | lead
+    inside[1:] |= lead[:-1]
+    return runs_of(inside, rows)
+
+
+def char_starts(data: np.ndarray) -> np.ndarray:
+    """The byte at which each character of UTF-8 text starts."""
+    return np.flatnonzero((data & 0xC0) != 0x80)
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """(text of every distinct span by its hash, index of each span's text)."""
+    _, first, code = np.unique(hashes, return_index=True, return_inverse=True)
+    raw = data.tobytes()
+    return pa.array([raw[s:e].decode() for s, e in zip(starts[first].tolist(), ends[first].tolist())], pa.string()), code
