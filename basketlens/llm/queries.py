@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings
+from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings, toxicity
 from basketlens.llm.blocks import saved
 from basketlens.sources.tables import read_table
 
@@ -92,3 +92,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = html.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, from the labels of four fifths of the labelled ones, with the most similar examples."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels, "toxic"))
+    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+                         "toxicity.evidence")
