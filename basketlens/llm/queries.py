@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings, toxicity
+from basketlens.llm import bpe, collocations, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings, toxicity
 from basketlens.llm.blocks import saved
 from basketlens.sources.tables import read_table
 
@@ -102,3 +102,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels, "toxic"))
     return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
                          "toxicity.evidence")
+
+
+def collocation_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in every language whose words belong together most firmly."""
+    docs = read_table(spark, tables_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    return collocations.collocations(collocations.count_phrases(docs)).select(
+        F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score", "path")
