@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.jobs.ingest import INGEST_ORDER_EXPORTS_SQL
 from basketlens.operators import customers as cust
 from basketlens.operators import personas as pers
 from basketlens.operators.reports import write_report
-from basketlens.operators.stats import iqr_fences
+from basketlens.operators.placement import Segments
+from basketlens.operators.stats import iqr_fences, quantiles
+from basketlens.sources import exports
 from basketlens.sources.sql import with_current
-from basketlens.sources.tables import load_current_lines, read_table
+from basketlens.sources.tables import latest_version, load_current_lines, read_table
 
 ROLLUP_INPUT = ["OrderID", "CustomerID", "Date", "Product", "Quantity", "UnitPrice", "PaymentMethod",
                 "OrderStatus", "ItemsInCart", "CouponCode", "TotalPrice"]
@@ -87,6 +90,22 @@ def personas(spark: SparkSession, tables_dir: str, reports: str | None = None) -
     return write_report(pers.personas(cluster_profile(spark, tables_dir)), reports, "personas")
 
 
+def segment_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of the export channel, each in the stored segment whose average customer is nearest."""
+    known_lines = load_current_lines(spark, tables_dir, ROLLUP_INPUT).persist()
+    high = quantiles(known_lines, ["TotalPrice"], [0.95])["TotalPrice"][0]
+    latest = cust.latest_date(known_lines)
+    assigned = read_table(spark, tables_dir, "segment_assignments").select("CustomerID", "Cluster")
+    known = cust.features_as_of(known_lines, high, latest).join(assigned, "CustomerID")
+    features = [c for c in cust.CUSTOMER_FEATURE_COLUMNS if c not in ("CustomerID", *cust.NEAR_CONSTANT)]
+    segments = Segments.fit(known, features)
+    known_lines.unpersist()
+    exported = exports.typed_lines(exports.distinct_lines(read_table(spark, tables_dir, "order_exports")))
+    exported = latest_version(exported.where("OrderID IS NOT NULL").withColumn("version", F.struct("SourceFile", "LineNo")), "OrderID", "version")
+    new = exported.where("CustomerID IS NOT NULL").join(assigned, "CustomerID", "left_anti")
+    return segments.place(cust.features_as_of(new, high, latest)).select("CustomerID", F.col("Cluster").cast("int"), "distance")
+
+
 # --- Reference queries (DuckDB) for the jobs above whose answer is exactly stated. ---
 
 _LINE_FEATURES = """
@@ -186,3 +205,22 @@ per AS (SELECT Cluster, count(*) AS ClusterSize,
 SELECT Cluster, ClusterSize, round_even(ClusterSize * 100.0 / sum(ClusterSize) OVER () * 10, 0) / 10 AS PctOfCustomers,
   AvgOrderValue, TotalSpend, CouponUsageRate, WeekendOrderRate, HighValueOrderRate, FraudProxyRate, AvgQuantity,
   UniqueProducts FROM per""")
+
+_PLACED_BY = [c for c in cust.CUSTOMER_FEATURE_COLUMNS if c not in ("CustomerID", *cust.NEAR_CONSTANT)]
+_NEW_FEATURES = (_LINE_FEATURES.replace("lf AS", "new_lf AS").replace("cur.*", "new_lines.*").replace("FROM cur\n", "FROM new_lines\n")
+                 .replace("feats AS", "new_feats AS").replace("FROM lf", "FROM new_lf"))
+_SCALED = ", ".join(f"CASE WHEN s_{c} = 0 THEN 0 ELSE coalesce(({c} - m_{c}) / s_{c}, 0) END AS {c}" for c in _PLACED_BY)
+
+SEGMENT_NEW_CUSTOMERS_SQL = with_current(_LINE_FEATURES + f"""
+, new_lines AS (
+  SELECT * FROM ({INGEST_ORDER_EXPORTS_SQL}) WHERE OrderID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY OrderID ORDER BY SourceFile DESC, LineNo DESC) = 1
+){_NEW_FEATURES}
+, known AS (SELECT feats.*, Cluster FROM feats JOIN segment_assignments USING (CustomerID)),
+stats AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _PLACED_BY)} FROM known),
+centres AS (SELECT Cluster, {", ".join(f"avg({c}) AS c_{c}" for c in _PLACED_BY)}
+            FROM (SELECT Cluster, {_SCALED} FROM known, stats) GROUP BY Cluster),
+placed AS (SELECT CustomerID, {_SCALED} FROM new_feats, stats
+           WHERE CustomerID NOT IN (SELECT CustomerID FROM segment_assignments))
+SELECT CustomerID, Cluster, sqrt({" + ".join(f"pow({c} - c_{c}, 2)" for c in _PLACED_BY)}) AS distance FROM placed, centres
+QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY distance, Cluster) = 1""")

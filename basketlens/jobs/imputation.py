@@ -52,6 +52,14 @@ def imputation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _auto(spark, tables_dir)[1]
 
 
+def impute_categories(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Surviving lines with their category columns filled by customer, by a sentinel or dropped; writes the decision log."""
+    groups = {"Product": "CustomerID", "PaymentMethod": None, "OrderStatus": None, "ReferralSource": None}
+    filled, log = imputation.impute_categories(load_current_lines(spark, tables_dir, ["OrderID", "CustomerID", *groups]), groups)
+    write_report(log, reports, "category_imputation_log")
+    return filled.select("OrderID", *groups)
+
+
 def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.15, k: int = 5,
                      reports: str | None = None) -> DataFrame:
     """Mask 15% of known unit prices, refill by mean, median and k-NN, score against the truth; also as a report."""

@@ -32,16 +32,20 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(current: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged current lines, quarantined changes for unknown orders)."""
-    ch = latest_changes(updates)
-    merged = current.join(ch, "OrderID", "left").where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
+def with_changes(orders: DataFrame) -> DataFrame:
+    """Orders with the fields that their last changes set, and the total price that follows from them."""
     new_vals = {c: F.coalesce(F.col(f"_last_{c}.v"), F.col(c)) for c in UPDATABLE}
     set_qp = F.col("_last_Quantity").isNotNull() | F.col("_last_UnitPrice").isNotNull()
     q, p = new_vals["Quantity"], new_vals["UnitPrice"]
     total = F.when(set_qp & q.isNotNull() & p.isNotNull(), round_half_even(q.cast("double") * p, 2)).otherwise(
         F.col("TotalPrice"))
-    out = merged.withColumns({**new_vals, "TotalPrice": total})
-    out = out.select(*current.columns)
+    return orders.withColumns({**new_vals, "TotalPrice": total})
+
+
+def apply_changes(current: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(merged current lines, quarantined changes for unknown orders)."""
+    ch = latest_changes(updates)
+    merged = current.join(ch, "OrderID", "left").where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
+    out = with_changes(merged).select(*current.columns)
     orphans = updates.dropDuplicates().join(current.select("OrderID"), "OrderID", "left_anti")
     return out, orphans

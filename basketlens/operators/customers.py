@@ -98,14 +98,21 @@ CUSTOMER_FEATURE_COLUMNS = [
     "IsRepeatCustomer"]
 
 
+def feature_columns(table: DataFrame) -> DataFrame:
+    """The rollup's columns in their order and with their types."""
+    return table.select(*[F.col(c).cast("bigint") if c in ("TotalOrders", "UniqueProducts", "UniquePaymentMethods") else F.col(c)
+                          for c in CUSTOMER_FEATURE_COLUMNS])
+
+
+def features_as_of(lines: DataFrame, high_value_threshold: float | None, latest: str | None) -> DataFrame:
+    """One row per customer with the rollup features, by a threshold and a latest date that were found elsewhere."""
+    return feature_columns(recency_columns(customer_rollup(line_features(lines, high_value_threshold)), latest))
+
+
 def customer_features(lines: DataFrame, high_value_method: str = "exact") -> DataFrame:
     """One row per customer with the 21 numeric rollup features (see CUSTOMER_FEATURE_COLUMNS)."""
     p95 = quantiles(lines, ["TotalPrice"], [0.95], high_value_method)["TotalPrice"][0]
-    latest = latest_date(lines)
-    rolled = customer_rollup(line_features(lines, p95))
-    return recency_columns(rolled, latest).select(
-        *[F.col(c).cast("bigint") if c in ("TotalOrders", "UniqueProducts", "UniquePaymentMethods") else F.col(c)
-          for c in CUSTOMER_FEATURE_COLUMNS])
+    return features_as_of(lines, p95, latest_date(lines))
 
 
 def customer_modes(lines: DataFrame) -> DataFrame:
