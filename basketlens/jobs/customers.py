@@ -9,6 +9,7 @@ from basketlens.jobs.ingest import INGEST_ORDER_EXPORTS_SQL
 from basketlens.operators import customers as cust
 from basketlens.operators import personas as pers
 from basketlens.operators.reports import write_report
+from basketlens.operators.history import order_history
 from basketlens.operators.placement import Segments
 from basketlens.operators.stats import iqr_fences, quantiles
 from basketlens.sources import exports
@@ -106,6 +107,11 @@ def segment_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.place(cust.features_as_of(new, high, latest)).select("CustomerID", F.col("Cluster").cast("int"), "distance")
 
 
+def order_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier orders, returns and spend of each order's customer, as they were known when it was placed."""
+    return order_history(read_table(spark, tables_dir, "order_lines"))
+
+
 # --- Reference queries (DuckDB) for the jobs above whose answer is exactly stated. ---
 
 _LINE_FEATURES = """
@@ -224,3 +230,16 @@ placed AS (SELECT CustomerID, {_SCALED} FROM new_feats, stats
            WHERE CustomerID NOT IN (SELECT CustomerID FROM segment_assignments))
 SELECT CustomerID, Cluster, sqrt({" + ".join(f"pow({c} - c_{c}, 2)" for c in _PLACED_BY)}) AS distance FROM placed, centres
 QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY distance, Cluster) = 1""")
+
+ORDER_HISTORY_FEATURES_SQL = with_current("""
+, v AS (SELECT *, lead(LoadedAt) OVER (PARTITION BY OrderID ORDER BY LoadedAt) AS replaced FROM (
+  SELECT DISTINCT OrderID, LoadedAt, CustomerID, Date, OrderStatus, CASE WHEN isnan(TotalPrice) THEN NULL ELSE TotalPrice END AS TotalPrice
+  FROM order_lines)),
+h AS (SELECT o.OrderID, count(v.OrderID) AS n, count(v.OrderID) FILTER (WHERE v.OrderStatus IN ('Returned', 'Cancelled')) AS r,
+    coalesce(sum(v.TotalPrice), 0.0) AS s, max(v.Date) FILTER (WHERE v.Date <= o.Date) AS last
+  FROM cur o LEFT JOIN v ON v.CustomerID = o.CustomerID AND v.OrderID <> o.OrderID AND v.LoadedAt < o.Date
+    AND (v.replaced IS NULL OR v.replaced >= o.Date)
+  WHERE o.Date IS NOT NULL AND o.CustomerID IS NOT NULL GROUP BY o.OrderID)
+SELECT OrderID, n AS PriorOrders, r AS PriorReturns, r / nullif(n, 0) AS PriorReturnRate, s AS PriorSpend,
+  date_sub('day', last, cur.Date) AS DaysSinceLastOrder
+FROM cur LEFT JOIN h USING (OrderID)""")
