@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from basketlens.llm.chains import chain_ends
 from basketlens.llm.words import distinct_spans, lower_case, mix, runs_of, span_hashes, utf8_buffer
 from basketlens.session import ship_package
 
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 10 << 20
 RANGE_BYTES = 12 << 20
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -43,24 +44,39 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, 4, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32).reshape(width, -1).T.astype(np.int64)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32).reshape(width, -1).T
+
+
+def _joined(rows: np.ndarray, widths: list[int]) -> np.ndarray:
+    """Each row as one number, with so many bits for every column."""
+    key = np.zeros(len(rows), np.int64)
+    for column, width in zip(rows.T, widths):
+        key <<= width
+        key |= column
+    return key
+
+
+def _parted(keys: np.ndarray, widths: list[int]) -> np.ndarray:
+    """The rows that ``_joined`` took."""
+    columns = []
+    for width in reversed(widths):
+        columns.append(keys & ((1 << width) - 1))
+        keys = keys >> width
+    return np.column_stack(columns[::-1])
 
 
 def _counted(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(distinct rows in order, sum of the weights of each)."""
     bits = [int(c).bit_length() for c in rows.max(0, initial=0)]
     if sum(bits) < 64:  # one number a row sorts several times faster
-        key = np.zeros(len(rows), np.int64)
-        for column, width in zip(rows.T, bits):
-            key = (key << width) | column
-        order = np.argsort(key)
+        order = np.argsort(_joined(rows, bits))
     else:
         order = np.lexsort(rows.T[::-1])
     rows = rows[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]).any(1)
     first = np.flatnonzero(new)
-    return rows[first], np.add.reduceat(weights[order], first) if len(first) else weights
+    return rows[first], np.add.reduceat(weights[order], first, dtype=np.int64) if len(first) else weights
 
 
 def _phrases(words: np.ndarray, piece: np.ndarray, group: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +85,7 @@ def _phrases(words: np.ndarray, piece: np.ndarray, group: np.ndarray, longest: i
     The phrase without words occurs once for each word. ``words`` holds the number of every word of the texts, ``piece``
     the piece and ``group`` the group it lies in.
     """
-    edges = np.zeros((len(words), longest + 1), np.int64)
+    edges = np.zeros((len(words), longest + 1), np.int32)
     edges[:, 0], edges[:, 1] = group, words
     for k in range(1, longest):
         same = piece[k:] == piece[:-k]
@@ -105,6 +121,8 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", long
             if not len(starts):
                 continue
             names, code = distinct_spans(data, starts, ends, span_hashes(data, starts, ends))
+            order = pc.sort_indices(names).to_numpy()  # neighbours in the word list look alike and pack well
+            names, code = names.take(pa.array(order)), np.argsort(order)[code]
             doc = np.searchsorted(rows, starts, side="right") - 1
             piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + doc  # grows with each break and each text
             groups = batch.column("group").dictionary_encode()
@@ -124,24 +142,23 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", long
                     yield _row(p, phrases[order[cut[p]:cut[p + 1]]], n[order[cut[p]:cut[p + 1]]], names, labels)
 
     def add_up(table: pa.Table) -> pa.Table:
-        lists, rows, counts = [], [], []
-        words = groups = 0
-        for held, packed in zip(table["words"].to_pylist(), table["phrases"].to_pylist()):
-            names, labels = (c for c in pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(held)).read_all()["names"].chunks)
-            numbers = _unpack(packed, longest + 2)
-            lists.append((names, labels))
-            inside = numbers[:, 1:-1]
-            inside[inside > 0] += words
-            numbers[:, 0] += groups
-            words, groups = words + len(names), groups + len(labels)
-            rows.append(numbers[:, :-1])
-            counts.append(numbers[:, -1])
+        lists = [pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(held)).read_all()["names"].chunks for held in table["words"].to_pylist()]
         names, labels = (pa.concat_arrays(part).dictionary_encode("encode") for part in zip(*lists))
-        rows = np.concatenate(rows)
-        rows[:, 0] = labels.indices.to_numpy()[rows[:, 0]]
-        rows[:, 1:] = np.append(0, names.indices.to_numpy().astype(np.int64) + 1)[rows[:, 1:]]
-        rows, n = _counted(rows, np.concatenate(counts))
+        word, label = names.indices.to_numpy() + np.int32(1), labels.indices.to_numpy()
+        widths = [len(labels.dictionary).bit_length(), *[len(names.dictionary).bit_length()] * longest]
+        joined = sum(widths) < 64  # a part with few enough words takes a fraction of the memory
+        rows, counts = [], []
+        at = [0, 0]
+        for (words, groups), packed in zip(lists, table["phrases"]):
+            numbers = _unpack(packed.as_py(), longest + 2)
+            own = np.append(np.int32(0), word[at[0]:at[0] + len(words)])
+            numbers, n = np.column_stack([label[at[1]:at[1] + len(groups)][numbers[:, 0]], own[numbers[:, 1:-1]]]), numbers[:, -1]
+            rows.append(_joined(numbers, widths)[:, None] if joined else numbers)
+            counts.append(n.copy())
+            at = [at[0] + len(words), at[1] + len(groups)]
+        rows, n = _counted(np.concatenate(rows), np.concatenate(counts))
         rows, n = rows[n >= least], n[n >= least]
+        rows = _parted(rows[:, 0], widths) if joined else rows
         length = (rows[:, 1:] > 0).sum(1)
         flat = names.dictionary.take(pa.array(rows[:, 1:][rows[:, 1:] > 0] - 1))
         return pa.table([labels.dictionary.take(pa.array(rows[:, 0])),

@@ -118,7 +118,7 @@ class Examples:
         elif own == -2:
             votes[own_label] -= 1
         base = self.votes.sum(0) + self.blank
-        return (votes[1] + base[1] / base.sum()) / (votes.sum() + 1), ids
+        return (votes[1] + base[1] / max(base.sum(), 1)) / (votes.sum() + 1), ids
 
     def score(self, vote: float) -> float:
         """The calibrated probability of label 1."""
