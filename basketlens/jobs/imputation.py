@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, imputation
+from basketlens.operators import cleaning, imputation, profile
 from basketlens.operators.neighbors import knn
 from basketlens.operators.reports import write_report
 from basketlens.sources.sql import with_current
@@ -69,6 +71,16 @@ def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.1
     return write_report(imputation.compare_imputers(base, masked, "UnitPrice", KNN_FEATURES, k), reports, "imputer_comparison")
 
 
+def imputation_histograms(spark: SparkSession, tables_dir: str, fraction: float = 0.15, k: int = 5, bins: int = 30) -> DataFrame:
+    """How each refill of masked unit prices changes their distribution: 30 bins per strategy and for the true prices."""
+    cur = load_current_lines(spark, tables_dir, ["OrderID", "UnitPrice", *KNN_FEATURES])
+    masked = cleaning.mask_at_random(cur.where(F.col("UnitPrice").isNotNull()), "UnitPrice", fraction, 42)
+    filled = imputation.refilled(masked, "UnitPrice", KNN_FEATURES, k).persist()
+    columns = {"original": "original", "mean": "f_mean", "median": "f_median", "knn": "f_knn"}
+    parts = [profile.histogram(filled, c, bins).select(F.lit(name).alias("strategy"), "bin", "lower", "upper", "n_rows") for name, c in columns.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- Reference queries (DuckDB): brute-force neighbour search over all pairs, for testing only. ---
 
 
