@@ -6,12 +6,13 @@ pairs sharing no coordinate are not neighbours. Ties go to the smaller donor id.
 
 How it scales
 -------------
-* Identical coordinates are collapsed first. A coordinate group keeps its size and only its
-  ``need`` smallest ids (a group-limited window, combined map-side), so a hot duplicate
-  point never produces quadratic work.
-* Each dimension is cut at approximate quantiles of the donors. A donor group is copied to
-  the 3^|S| cells around it, a query group looks up its own cell, and candidates are found
-  by an ordinary equi-join on the cell key: no cross join and no all-pairs step.
+* Queries are told apart by which coordinates they know. For each such pattern the donors are
+  reduced to these coordinates and equal ones are collapsed: a group keeps its size and only its
+  ``need`` smallest ids (a group-limited window, combined map-side). Donors that look the same
+  to a query are thus one candidate, however many tie.
+* Each dimension is cut at approximate quantiles of the donors. A query group looks into the
+  3^|S| cells around it, and candidates are found by an ordinary equi-join on the cell key: no
+  cross join and no all-pairs step. Every pattern has its own cell width.
 * Exactness certificate: any donor outside the 3x3x3 block is at least ``margin`` away,
   margin being the distance from the query to the block's edge. A query whose ``need``-th
   candidate is strictly closer than the margin is final. The rest go to the next round
@@ -64,15 +65,14 @@ def _with_bins(df: DataFrame, xs: list[str], cuts: list[list[float]], prefix: st
     return out
 
 
-def _edge(cuts: list[float], idx: Column, low: bool) -> Column:
-    """cut[idx] with -inf below the first and +inf above the last."""
-    n = len(cuts)
-    if n == 0:
-        return F.lit(-_INF if low else _INF)
+def _edge(cuts: list[float], idx: Column, level: Column) -> Column:
+    """The upper edge of cell ``idx`` at this level: -inf before the first cell, +inf for the last."""
+    if not cuts:
+        return F.when(idx < 0, F.lit(-_INF)).otherwise(F.lit(_INF))
     # One folded literal, however many cuts there are.
     arr = F.split(F.lit(",".join(repr(float(c)) for c in cuts)), ",").cast("array<double>")
-    return (F.when(idx < 0, F.lit(-_INF)).when(idx >= n, F.lit(_INF))
-            .otherwise(F.element_at(arr, idx + F.lit(1))))
+    at = (idx + F.lit(1)) * F.pow(F.lit(2), level).cast("int")  # counted from 1
+    return (F.when(idx < 0, F.lit(-_INF)).when(at > len(cuts), F.lit(_INF)).otherwise(F.element_at(arr, at)))
 
 
 def _quantile_cuts(donors: DataFrame, features: Sequence[str], n_bins: int) -> list[list[float]]:
@@ -84,11 +84,6 @@ def _quantile_cuts(donors: DataFrame, features: Sequence[str], n_bins: int) -> l
     return [sorted({float(v) for v in (row[f"q{j}"] or []) if v is not None}) for j in range(len(features))]
 
 
-def _coarsen(cuts: list[float], level: int) -> list[float]:
-    step = 1 << level
-    return cuts[step - 1::step] if step > 1 else list(cuts)
-
-
 def knn(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
         query_id: str = "qid", donor_id: str = "did", payload: Sequence[str] = (),
         exclude_self: bool = False, approximate: bool = False, points_per_cell: int = 8) -> DataFrame:
@@ -114,51 +109,50 @@ def knn(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
     q = q.withColumns({"_qkey": _key_str(xs), "_qmask": _mask(xs)})
     p = p.withColumns({"_dkey": _key_str(xs), "_dmask": _mask(xs)}).where(F.col("_dmask") > 0)
 
-    # Collapse identical donor points: size and the `need` smallest ids of each group.
-    w_grp = Window.partitionBy("_dkey").orderBy("_did")
-    members = (p.withColumn("_r", F.row_number().over(w_grp)).where(F.col("_r") <= need)
-                .groupBy("_dkey").agg(F.sort_array(F.collect_list(F.struct("_did", *payload))).alias("_members")))
-    groups = (p.groupBy("_dkey", "_dmask", *xs).agg(F.count(F.lit(1)).alias("_cnt"))
-               .join(members, "_dkey")).persist()
     qgroups = q.select("_qkey", "_qmask", *xs).where(F.col("_qmask") > 0).dropDuplicates(["_qkey"])
-
-    # Which coordinate subsets can occur: S = query pattern AND donor pattern.
-    dstats = groups.groupBy("_dmask").agg(F.sum("_cnt").alias("n")).collect()
-    n_donors = sum(r["n"] for r in dstats)
-    dpat = {r["_dmask"] for r in dstats}
-    qpat = {r[0] for r in qgroups.select("_qmask").distinct().collect()}
-    subsets = sorted({a & b for a in qpat for b in dpat if a & b})
-    if n_donors == 0 or not subsets:
+    patterns = sorted(r[0] for r in qgroups.select("_qmask").distinct().collect())
+    if not patterns:
+        return spark.createDataFrame([], _out_schema(queries, donors, query_id, donor_id, payload))
+    # Donors as each pattern sees them: other coordinates count as missing, and equal ones are collapsed.
+    seen = p.withColumn("_pat", F.explode(F.array(*[F.lit(m) for m in patterns])))
+    seen = seen.withColumns({x: F.when(F.col("_pat").bitwiseAND(F.lit(1 << j)) > 0, F.col(x)) for j, x in enumerate(xs)})
+    seen = seen.withColumns({"_dmask": F.col("_dmask").bitwiseAND(F.col("_pat")),
+                             "_dkey": F.concat_ws("|", F.col("_pat").cast("string"), _key_str(xs))}).where(F.col("_dmask") > 0)
+    w_grp = Window.partitionBy("_dkey").orderBy("_did")
+    members = (seen.withColumn("_r", F.row_number().over(w_grp)).where(F.col("_r") <= need)
+                   .groupBy("_dkey").agg(F.sort_array(F.collect_list(F.struct("_did", *payload))).alias("_members")))
+    groups = (seen.groupBy("_dkey", "_pat", "_dmask", *xs).agg(F.count(F.lit(1)).alias("_cnt"))
+                  .join(members, "_dkey")).persist()
+    masks = groups.groupBy("_dmask").agg(F.count(F.lit(1)).alias("n")).collect()
+    subsets = sorted(r["_dmask"] for r in masks)
+    if not subsets:
         groups.unpersist()
         return spark.createDataFrame([], _out_schema(queries, donors, query_id, donor_id, payload))
 
-    # Grid resolution: fine quantile cuts once, then the coarsening level whose point-weighted
-    # cell occupancy (sum of n_c^2 / n, the cell size a random donor sees) first reaches
-    # `points_per_cell`. This adapts to correlated and heavy-tailed coordinates, where
-    # per-dimension quantiles alone would leave a few very crowded cells.
-    fine_bins = max(2, math.ceil(n_donors ** 0.5))
-    base_cuts = _quantile_cuts(groups, xs, fine_bins)
-    max_level = max((math.ceil(math.log2(len(c) + 1)) for c in base_cuts), default=0)
+    # Fine quantile cuts once. A cell at level L covers 2^L fine ones, so its index is the fine index shifted right.
+    fine_bins = max(2, math.ceil(sum(r["n"] for r in masks) ** 0.5))
+    cuts = _quantile_cuts(groups, xs, fine_bins)
+    last = max(0, max(len(c) for c in cuts).bit_length() - 1)  # two cells per dimension: every block covers all donors
+    binned = _with_bins(groups.select("_dkey", "_pat", "_dmask", "_cnt", *xs), xs, cuts)
     _t = time.time()
-    start = _start_level(groups, xs, base_cuts, max_level, points_per_cell, n_donors)
-    _log.debug("knn start level %d of %d, %d donors, %.1fs", start, max_level, n_donors, time.time() - _t)
+    start = _start_levels(binned, d, last, points_per_cell, need)
+    _log.debug("knn start levels %s of %d, %.1fs", start, last, time.time() - _t)
 
-    pending = qgroups
+    pending = _with_bins(qgroups, xs, cuts)
     found: list[DataFrame] = []
-    level = start
+    step = 0
     while True:
-        cuts = [_coarsen(c, level) for c in base_cuts]
-        final = approximate or all(len(c) <= 1 for c in cuts) or level >= max_level
+        levels = {m: min(last, start.get(m, last) + step) for m in patterns}
+        final = approximate or all(v == last for v in levels.values())
         _t = time.time()
-        res, still = _round(pending, groups, xs, cuts, subsets, need, d, final)
+        res, still = _round(pending, binned, xs, cuts, subsets, levels, need, d, final)
         if _log.isEnabledFor(logging.DEBUG):
-            _log.debug("knn round %d cuts %s pending %s %.1fs", level, [len(c) for c in cuts],
-                       None if still is None else still.count(), time.time() - _t)
+            _log.debug("knn round %s pending %s %.1fs", levels, None if still is None else still.count(), time.time() - _t)
         found.append(res)
         if final or still.isEmpty():
             break
-        pending = qgroups.join(still, "_qkey", "left_semi")
-        level += 1
+        pending = _with_bins(qgroups.join(still, "_qkey", "left_semi"), xs, cuts)
+        step += 1
 
     resolved = found[0]
     for r in found[1:]:
@@ -185,38 +179,40 @@ def _out_schema(queries, donors, query_id, donor_id, payload):
     return T.StructType(fields)
 
 
-def _start_level(groups: DataFrame, xs: list[str], base_cuts: list[list[float]], max_level: int,
-                 points_per_cell: int, n_donors: int) -> int:
-    """Finest coarsening level whose point-weighted occupancy reaches ``points_per_cell``."""
-    levels = list(range(max_level + 1))
-    # Bins at the finest level; a coarser level's bin is the fine bin index shifted right,
-    # because level L keeps every 2^L-th cut.
-    fine = _with_bins(groups.select("_cnt", *xs), xs, base_cuts, "_f")
-    keyed = []
-    for lv in levels:
-        key = F.concat_ws(",", *[F.coalesce(F.shiftright(F.col(f"_f{j}"), lv) if lv else F.col(f"_f{j}"),
-                                            F.lit(-1)).cast("string") for j in range(len(xs))])
-        keyed.append(F.struct(F.lit(lv).alias("lv"), key.alias("cell")))
-    occ = (fine.select("_cnt", F.explode(F.array(*keyed)).alias("_k"))
-                 .groupBy("_k.lv", "_k.cell").agg(F.sum("_cnt").alias("n"))
-                 .groupBy("lv").agg((F.sum(F.col("n") * F.col("n")) / F.lit(float(n_donors))).alias("occ"))
-                 .collect())
-    by_level = {r["lv"]: r["occ"] for r in occ}
-    for lv in levels:
-        if by_level.get(lv, 0.0) >= points_per_cell:
-            return lv
-    return max_level
+def _start_levels(binned: DataFrame, d: int, last: int, points_per_cell: int, need: int) -> dict[int, int]:
+    """For each query pattern the finest level whose cells hold ``points_per_cell`` points, as a random donor sees it.
+
+    That occupancy (sum of n_c^2 over the sum of n_c) adapts to correlated and heavy-tailed coordinates. A group of equal
+    donors counts for at most the ``need`` of them that a query can use.
+    """
+    use = F.least(F.col("_cnt"), F.lit(need))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(last))).alias("_lv")
+    cells = binned.select("_pat", "_dmask", use.alias("_n"), *[f"_b{j}" for j in range(d)], levels)
+    cells = cells.groupBy("_pat", "_dmask", "_lv", *[F.expr(f"shiftright(_b{j}, _lv)").alias(f"_b{j}") for j in range(d)]
+                          ).agg(F.sum("_n").alias("n"))
+    occupancy = cells.groupBy("_pat", "_lv").agg((F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).alias("occ")).collect()
+    start: dict[int, int] = {}
+    for r in occupancy:
+        if r["occ"] >= points_per_cell:
+            start[r["_pat"]] = min(r["_lv"], start.get(r["_pat"], last))
+    return start
 
 
 def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list[float]], subsets: list[int],
-           need: int, d: int, final: bool) -> tuple[DataFrame, DataFrame | None]:
+           levels: dict[int, int], need: int, d: int, final: bool) -> tuple[DataFrame, DataFrame | None]:
     """One search round: candidates from neighbouring cells, certified queries out, the rest pending.
 
     The pending queries (the side that shrinks round by round) are copied to the 3^|S| cells
-    around them; each donor group appears once per coordinate subset, in its own cell.
+    around them; each donor group appears once, in its own cell.
     """
-    pending = _with_bins(pending, xs, cuts)
-    groups = _with_bins(groups.select("_dkey", "_dmask", "_cnt", *xs), xs, cuts)
+    def coarse(rows: DataFrame, pattern: str) -> DataFrame:
+        """Cell indices at the level of the row's pattern."""
+        level = F.lit(0)
+        for m, lv in levels.items():
+            level = F.when(F.col(pattern) == m, F.lit(lv)).otherwise(level)
+        return rows.withColumn("_lv", level).withColumns({f"_b{j}": F.expr(f"shiftright(_b{j}, _lv)") for j in range(d)})
+
+    pending, groups = coarse(pending, "_qmask"), coarse(groups, "_pat")
     combos = []
     for s in subsets:
         dims = [j for j in range(d) if s >> j & 1]
@@ -228,19 +224,13 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
     qcells = (pending.select("_qkey", "_qmask", *xs, *[f"_b{j}" for j in range(d)],
                              F.explode(F.array(*combos)).alias("_c"))
                      .where((F.col("_qmask").bitwiseAND(F.col("_c.s"))) == F.col("_c.s"))
-                     .select("_qkey", "_qmask", *xs, F.col("_c.s").alias("_s"),
+                     .select("_qkey", F.col("_qmask").alias("_pat"), *xs, F.col("_c.s").alias("_s"),
                              *[F.when((F.col("_c.s").bitwiseAND(F.lit(1 << j))) > 0,
                                       F.col(f"_b{j}") + F.col(f"_c.o{j}")).otherwise(F.lit(-1)).alias(f"_k{j}")
                                for j in range(d)]))
-    dcells = (groups.select("_dkey", "_dmask", "_cnt", *[F.col(x).alias(f"_p{j}") for j, x in enumerate(xs)],
-                            *[f"_b{j}" for j in range(d)],
-                            F.explode(F.array(*[F.lit(s) for s in subsets])).alias("_s"))
-                    .where((F.col("_dmask").bitwiseAND(F.col("_s"))) == F.col("_s"))
-                    .select("_dkey", "_dmask", "_cnt", *[f"_p{j}" for j in range(d)], "_s",
-                            *[F.when((F.col("_s").bitwiseAND(F.lit(1 << j))) > 0, F.col(f"_b{j}"))
-                              .otherwise(F.lit(-1)).alias(f"_k{j}") for j in range(d)]))
-    keys = ["_s", *[f"_k{j}" for j in range(d)]]
-    pairs = qcells.join(dcells, keys).where(F.col("_qmask").bitwiseAND(F.col("_dmask")) == F.col("_s"))
+    dcells = groups.select("_dkey", "_pat", F.col("_dmask").alias("_s"), "_cnt", *[F.col(x).alias(f"_p{j}") for j, x in enumerate(xs)],
+                           *[F.coalesce(f"_b{j}", F.lit(-1)).alias(f"_k{j}") for j in range(d)])
+    pairs = qcells.join(dcells, ["_pat", "_s", *[f"_k{j}" for j in range(d)]])
     sq = None
     for j, x in enumerate(xs):
         term = F.when((F.col("_s").bitwiseAND(F.lit(1 << j))) > 0, F.pow(F.col(x) - F.col(f"_p{j}"), 2)).otherwise(0.0)
@@ -264,8 +254,8 @@ def _round(pending: DataFrame, groups: DataFrame, xs: list[str], cuts: list[list
     margin = None
     for j, x in enumerate(xs):
         b = F.col(f"_b{j}")
-        lo = F.col(x) - _edge(cuts[j], b - F.lit(2), True)
-        hi = _edge(cuts[j], b + F.lit(1), False) - F.col(x)
+        lo = F.col(x) - _edge(cuts[j], b - F.lit(2), F.col("_lv"))
+        hi = _edge(cuts[j], b + F.lit(1), F.col("_lv")) - F.col(x)
         mj = F.when(F.col(x).isNotNull(), F.least(lo, hi)).otherwise(F.lit(_INF))
         margin = mj if margin is None else F.least(margin, mj)
     margins = pending.select("_qkey", margin.alias("_margin"))

@@ -1,11 +1,9 @@
 """Running sums and global ranks without a single-partition window.
 
-An unpartitioned ``Window.orderBy`` moves every row into one task. Here the ordering
-column is cut into value ranges at approximate quantiles (the cut is a pure function of
-the value, so it is stable across re-execution), each range is summed, the few range
-totals are turned into offsets, and the running sum is finished inside each range with a
-window partitioned by (group, range). Equal values always share a range, so ties never
-straddle a boundary.
+An unpartitioned ``Window.orderBy`` moves every row into one task. Here Spark sorts the rows into ranges of bounded
+size (range partitioning by group and order), each range is summed, the range totals are turned into offsets, and the
+running sum is finished inside each range. Nothing in the plan grows with the number of ranges. The ranges come from a
+sample that a repeated task could draw differently, so the divided rows are checkpointed once before they are summed.
 """
 
 from __future__ import annotations
@@ -13,22 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import shared_dir
+
 # One task can order this many rows; the number of ranges follows from it.
 ROWS_PER_RANGE = 500_000
 
 
-def _bucket_expr(value: Column, cuts: list[float]) -> Column:
-    """Index of the value range: number of cut points <= value (NULL -> -1)."""
-    if not cuts:
-        return F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.when(value.isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(arr, lambda b: b <= value.cast("double"))))
-
-
 def range_cuts(df: DataFrame, column: str, n_ranges: int) -> list[float]:
     """Distinct approximate quantile cut points splitting ``column`` into ~n_ranges ranges."""
     if n_ranges <= 1:
@@ -46,35 +37,34 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
                  n_ranges: int | None = None) -> DataFrame:
     """Add ``prefix + v`` = running sum of each value column within each group.
 
-    ``order_cols`` is a list of (column, ascending); the first column drives the ranges and
-    the rest break ties. The order must be total within a group for a unique result.
-    The number of ranges grows with the rows unless ``n_ranges`` sets it. ``inclusive=False`` gives the sum of strictly earlier rows.
+    ``order_cols`` is a list of (column, ascending). The order must be total within a group for a unique result; missing
+    values come first in ascending and last in descending order. The number of ranges grows with the rows unless
+    ``n_ranges`` sets it. ``inclusive=False`` gives the sum of strictly earlier rows.
     """
-    lead, lead_asc = order_cols[0]
-    cuts = range_cuts(df, lead, n_ranges or math.ceil(df.count() / ROWS_PER_RANGE))
-    b = "_range"
-    # Descending order walks the ranges from the top down, NULLs placed last as in Spark's default.
-    bucket = _bucket_expr(F.col(lead), cuts)
-    nb = len(cuts) + 1
-    if lead_asc:
-        seq = F.when(bucket < 0, F.lit(-1)).otherwise(bucket)  # NULLs first when ascending
-    else:
-        seq = F.when(bucket < 0, F.lit(nb)).otherwise(F.lit(nb - 1) - bucket)
-    tagged = df.withColumn(b, seq)
-    totals = tagged.groupBy(*group_cols, b).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    # Offsets: sum of all earlier ranges. The totals table has at most groups x ranges rows.
-    w_off = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, b, *[
-        F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    n = n_ranges or math.ceil(df.count() / ROWS_PER_RANGE)
     ordering = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order_cols]
-    frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*group_cols, b).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = tagged.select("*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"_l_{v}") for v in value_cols])
-    # The offsets table holds groups x ranges rows; adaptive execution broadcasts it when small.
-    joined = local.join(offsets, [*group_cols, b], "left")
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{prefix}{v}") for v in value_cols])
+    frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+    def summed(rows: DataFrame, *parts: str) -> list:
+        w = Window.partitionBy(*group_cols, *parts).orderBy(*ordering).rowsBetween(*frame)
+        return [F.coalesce(F.sum(v).over(w), F.lit(0)) for v in value_cols]
+
+    if n <= 1:
+        return df.select("*", *[total.alias(f"{prefix}{v}") for v, total in zip(value_cols, summed(df))])
+    shared_dir(df.sparkSession)
+    divided = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *ordering).withColumn(
+        "_range", F.spark_partition_id()).checkpoint()
+    # A range holds whole groups or a part of one, so there are about as many totals as groups and ranges together.
+    totals = divided.groupBy(*group_cols, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_range").alias("_g_range"), *[
+        F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    local = divided.select("*", *[total.alias(f"_l_{v}") for v, total in zip(value_cols, summed(divided, "_range"))])
+    same = F.col("_range") == F.col("_g_range")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return local.join(offsets, same).select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{prefix}{v}") for v in value_cols])
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[tuple[str, bool]], name: str = "rank",
