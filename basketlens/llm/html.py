@@ -187,7 +187,11 @@ def made_up_page(pick: random.Random) -> str:
     paragraph = lambda: pick.choice([f"<p>{prose()}</p>"] * 6 + [f"<h2>{words(1, 6)}</h2>", f"<blockquote>{prose()}</blockquote>", f"<p>{words(1, 3)}.</p>",
                                     "<ul>" + some(lambda: f"<li>{words(2, 12)}</li>", 2, 6) + "</ul>", f"<p><b>{prose()}<br>", f"<p>{prose()} {link()}</p>"])
     inside = lambda: pick.choice([""] * 8 + [advert(), side()])
-    main = part("article article main div", "content article post entry story", f"<h1>{words(1, 12)}</h1>" + some(paragraph, 1, 7) + inside() + some(paragraph, 0, 7), 1)
+    title = pick.choice(["<h1>{}</h1>"] * 3 + ['<header data-main="1"><h1>{}</h1></header>', ""]).format(words(1, 12))
+    text = title + some(paragraph, 1, 7) + inside() + some(paragraph, 0, 7)
+    # Many pages don't name the place of their text, or have it right in the body.
+    main = (part("article article main div", "content article post entry story", text, 1) if pick.random() < 0.6 else
+            pick.choice(["{}", '<div data-main="1">{}</div>', '<section data-main="1">{}</section>']).format(text))
     maybe = lambda make, chance: make() if pick.random() < chance else ""
     page = (maybe(notice, 0.3) + maybe(head, 0.4) + maybe(menu, 0.6) + maybe(advert, 0.5) + maybe(side, 0.2) + main + maybe(advert, 0.2)
             + maybe(comments, 0.4) + maybe(side, 0.4) + maybe(form, 0.4) + maybe(foot, 0.8))

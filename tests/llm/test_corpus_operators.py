@@ -251,3 +251,18 @@ def test_pipeline_stages_keep_columns(docs):
         if name == "near_duplicates":
             assert out.count() == out.select("doc_id").distinct().count()
     assert out.where(F.sha2("ids", 256) == hashlib.sha256(b"").hexdigest()).count() == 0
+
+
+def test_main_text_without_a_named_container(spark):
+    """Hand-written pages, made up for this test, whose text stands in the body, in plain elements or under a header."""
+    title = "<h1>Bees in winter</h1>"
+    text = ("<p>Bees stay in the hive when it is cold, and keep each other warm.</p>"
+            "<p>They live on the honey that they stored in summer; a colony needs many jars of it.</p>")
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>'
+    foot = "<footer>&copy; The Garden Paper. All rights reserved.</footer>"
+    pages = [f"<body>{title}{text}</body>", f"<body>{menu}{title}{text}{foot}</body>", f"<body>{menu}<div>{title}{text}</div>{foot}</body>",
+             f"<html><body>{menu}<section>{title}{text}</section>{foot}</body></html>",
+             f"<body>{menu}<article><header>{title}</header>{text}</article>{foot}</body>"]
+    table = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
+    want = re.sub("<[^>]+>", "\n", title + text).strip().replace("\n\n", "\n")
+    assert [r["text"] for r in html.extract_main_text(table).orderBy("i").collect()] == [want] * len(pages)
