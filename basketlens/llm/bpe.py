@@ -2,7 +2,7 @@
 
 The corpus's most frequent words are encoded once and compiled into a minimal acyclic automaton: words share
 prefixes and suffixes, and numbers on the way add up to a word's place, which leads to its ids. The automaton and
-the merge table are plain arrays in files that every executor maps into memory. All new words of a batch walk
+the merge table are plain arrays in files that every executor maps into memory. All new words of some texts walk
 through the automaton together; those it doesn't know are merged exactly, also together. The lexicon only
 saves time: ids are the same without it.
 
@@ -20,24 +20,27 @@ import os
 import shutil
 import tempfile
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import ship_package
+from basketlens.llm.blocks import saved, small_batches
+from basketlens.session import new_run_dir, ship_package
 
 LEXICON = 50_000
 CACHED = 400_000
 LONG = 48
 NONE = np.iinfo(np.int64).max
-_BLANK = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_ODD_BLANK = regex.compile(r"[\x1c-\x1f]")
+STRETCH = 1_000_000
+SLICE_BYTES = 4 << 20
+_STRETCH = regex.compile(rf".{{1,{STRETCH}}}\S*", regex.DOTALL)
+_END = b"\xff" * 4  # no token's id
 
 
 def byte_symbols() -> list[str]:
@@ -121,12 +124,12 @@ class Encoder:
         with open(f"{folder}/tokens.json", encoding="utf-8") as f:
             spec = json.load(f)
         self.special, self.tokens = spec["special"], spec["tokens"]
-        self.is_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.pieces = regex.compile(spec["pattern"])
+        self.is_special = regex.compile(f"({'|'.join(map(regex.escape, self.special)) or '(?!)'})")
+        self.pieces = regex.compile(rf"\n|{spec['pattern']}")
         self.automaton = None
         if os.path.exists(f"{folder}/edges.npy"):
             self.automaton = [load(f"{folder}/{name}.npy") for name in ("edges", "finals", "ends", "ids")]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # words met lately
 
     def find_merge(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, merged id) of each pair of ids; the rank is ``NONE`` where there is no merge."""
@@ -210,28 +213,45 @@ class Encoder:
             out |= zip(part, self.merge(part))
         return out
 
-    def split(self, chunk: str) -> list[bytes | int]:
-        """Words of a text without white space, special tokens as their id."""
-        if self.is_special.search(chunk):
-            out, start = [], 0
-            for m in self.is_special.finditer(chunk):
-                out += [*self.split(chunk[start:m.start()]), self.special[m.group()]]
-                start = m.end()
-            return out + self.split(chunk[start:])
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return [w.encode() for w in self.pieces.findall(plain)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each text."""
-        chunks = [[] if not t else t.split() if not _ODD_BLANK.search(t) else [c for c in _BLANK.split(t) if c] for t in texts]
+    def encode_plain(self, segments: list[str]) -> list[bytes]:
+        """Packed ids of stretches of text without special tokens; all their words are looked up together."""
+        joined = "\n".join([s.replace("\n", " ") for s in segments])
+        pieces = self.pieces.findall(unicodedata.normalize("NFC", joined).replace("Σ", "σ").lower())
         if len(self.known) > CACHED:
             self.known = {}
-        known = self.known
-        new = {c: self.split(c) for text in chunks for c in text if c not in known}
-        words = self.encode_words(list({w for parts in new.values() for w in parts if isinstance(w, bytes)}))
-        for chunk, parts in new.items():
-            known[chunk] = b"".join([words[p] if isinstance(p, bytes) else np.array([p], "<u4").tobytes() for p in parts])
-        return [b"".join([known[c] for c in text]) for text in chunks]
+        new = list(set(pieces).difference(self.known, "\n"))
+        packed = self.encode_words([w.encode() for w in new])
+        self.known.update((w, packed[w.encode()]) for w in new)
+        self.known["\n"] = _END
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        cut = np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF) * 4
+        return [ids[a:b] for a, b in zip([0, *(cut + 4).tolist()], [*cut.tolist(), len(ids)])]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text. Long texts are taken in several stretches, cut at white space."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, int, str]] = []
+
+        def finish() -> None:
+            for (i, place, _), ids in zip(waiting, self.encode_plain([s for *_, s in waiting]) if waiting else []):
+                out[i][place] = ids
+            waiting.clear()
+
+        size = 0
+        for i, text in enumerate(texts):
+            for stretch in _STRETCH.findall(text or ""):
+                for part in self.is_special.split(stretch):  # special tokens stand at every other place
+                    if part in self.special:
+                        out[i].append(np.array([self.special[part]], "<u4").tobytes())
+                    elif part:
+                        waiting.append((i, len(out[i]), part))
+                        out[i].append(b"")
+                size += len(stretch)
+                if size >= STRETCH:
+                    finish()
+                    size = 0
+        finish()
+        return [b"".join(parts) for parts in out]
 
     def decode(self, ids: bytes | None) -> str:
         """The tokens' strings with a space between them, as the tokenizer files say."""
@@ -240,37 +260,48 @@ class Encoder:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(name: str) -> Encoder:
-    return Encoder(SparkFiles.get(name))
-
-
-def frequent_words(docs: DataFrame, text: str, most: int) -> list[bytes]:
-    """The ``most`` most frequent lower-case runs of letters of the whole corpus."""
-    letters = regex.compile(r"\p{L}+")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            runs = Counter(w for t in batch[text] if t for w in t.split())
-            words: Counter = Counter()
-            for run, n in runs.items():
-                found = letters.search(run)
-                if found:
-                    words[found.group().lower()] += n
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
-
-    counts = docs.select(text).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"].encode() for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    return Encoder(name if os.path.isabs(name) else SparkFiles.get(name))
+
+
+def frequent_words(docs: DataFrame, text: str, most: int, least: int = 10) -> list[bytes]:
+    """At most ``most`` of the whole corpus's most frequent lower-case runs of letters, each seen ``least`` times or more."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text):
+            runs = pc.value_counts(pc.list_flatten(pc.utf8_split_whitespace(batch.column(text))))
+            found = pc.extract_regex(pc.utf8_lower(runs.field(0)), r"(?P<word>\p{L}+)")
+            words = pa.table({"word": pc.struct_field(found, "word"), "n": runs.field(1)}).drop_null()
+            yield from words.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+
+    counts = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counts = saved(counts.withColumn("level", F.floor(F.log2("n") * 16)), "frequent-words")
+    # The driver first gets one row per level of frequency, then only the words from the lowest level that has room.
+    room, lowest = most, None
+    for level, n in sorted(map(tuple, counts.groupBy("level").count().collect()), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = level
+    return [] if lowest is None else [r["word"].encode() for r in counts.where(F.col("level") >= lowest).select("word").collect()]
 
 
 def prepare_encoder(docs: DataFrame, text: str, tokenizer: str, lexicon: int = LEXICON) -> str:
-    """Compile the tables for ``tokenizer`` (a file path) and send them to all executors; returns their name."""
+    """Compile the tables for ``tokenizer`` (a file path) where all executors find them; returns the place.
+
+    They stand in the session's shared folder if it is mounted as a path, so that executors map them into memory from there.
+    Otherwise Spark sends them to every executor.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    folder = tempfile.mkdtemp(prefix="tokenizer-")
+    shared = new_run_dir(spark, "tokenizer").removeprefix("file:")
+    mounted = os.path.isdir(shared)
+    folder = os.path.abspath(shared) if mounted else tempfile.mkdtemp(prefix="tokenizer-")
     compile_vocabulary(tokenizer, folder)
     words = sorted({w for w in frequent_words(docs, text, lexicon) if len(w) <= LONG}) if lexicon else []
     if words:
         ids = Encoder(folder).encode_words(words)
         compile_lexicon(words, [np.frombuffer(ids[w], "<u4").tolist() for w in words], folder)
+    if mounted:
+        return folder
     name = os.path.basename(folder)
     spark.sparkContext.addArchive(f"{shutil.make_archive(folder, 'zip', folder)}#{name}")  # unpacked on every executor
     return name
@@ -278,20 +309,20 @@ def prepare_encoder(docs: DataFrame, text: str, tokenizer: str, lexicon: int = L
 
 def encode_texts(docs: DataFrame, text: str, encoder: str, name: str = "ids") -> DataFrame:
     """``docs`` with the packed ids of ``text``; ``encoder`` comes from ``prepare_encoder``."""
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        e, out = _encoder(encoder), []
-        for i in range(0, len(texts), 1000):
-            out += e.encode([t if isinstance(t, str) else None for t in texts.iloc[i:i + 1000]])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        e = _encoder(encoder)
+        return pa.chunked_array([pa.array(e.encode(part.column(0).to_pylist()), pa.binary()) for part in small_batches(
+            [pa.record_batch([texts], ["text"])], "text", SLICE_BYTES)], pa.binary()).combine_chunks()
 
     return docs.withColumn(name, encode(text))
 
 
 def decode_ids(docs: DataFrame, ids: str, encoder: str, name: str = "decoded") -> DataFrame:
     """``docs`` with the text that the packed ids stand for."""
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(_encoder(encoder).decode)
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
+        e = _encoder(encoder)
+        return pa.array((e.decode(ids.as_py()) for ids in packed), pa.string(), size=len(packed))
 
     return docs.withColumn(name, decode(ids))
