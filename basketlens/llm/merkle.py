@@ -1,9 +1,10 @@
 """Document fingerprints: a Merkle tree over clauses, paragraphs and sections.
 
-Paragraphs are lines; a section is ``SECTION`` paragraphs. A paragraph's hash covers the hashes of its
-clauses, a section's those of its paragraphs, the root those of all sections. Equal roots mean equal texts;
-where roots differ, the differing branches name the changed paragraphs. The likeness of two fingerprints
-is the share of clauses that they have in common (twice the common ones over both counts).
+Paragraphs are lines; a section is ``SECTION`` paragraphs. Leaves are clauses, and long clauses are cut further after words
+(in scripts without spaces: letters) that their own hash picks, so that the same passage is cut alike wherever it stands. A
+paragraph's hash covers those of its leaves, a section's those of its paragraphs, the root those of all sections. Equal roots
+mean equal texts; where roots differ, the differing branches name the changed paragraphs. The likeness of two fingerprints
+is the share of leaves that they have in common (twice the common ones over both counts).
 
 All of it is built-in SQL functions. A null text is an empty one; two empty texts are alike (1.0).
 """
@@ -19,41 +20,53 @@ from pyspark.sql import functions as F
 SECTION = 8
 RANGE_BYTES = 16 << 20
 MOST_RANGES = 100_000
-CLAUSE_END = r"(?<=[.!?,;:|] )"
+LONG_CLAUSE = 48
+CLAUSE_END = r"(?<=[.!?,;:|] )|(?<=[。！？、，；：])"
+WORD_END = r"(?<=[\s\p{Lo}])"  # letters without case: mostly of scripts that put no spaces between words
+PIECE_END = r"\n|(?<=\G[^\n]{128})"
 
 
-def clause_hashes(text: Column) -> Column:
-    """For each paragraph the hashes of its clauses."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    return F.transform(lines, lambda line: F.transform(F.split(line, CLAUSE_END, -1), lambda s: F.xxhash64(s)))
+def cut_clause(clause: Column) -> Column:
+    """A long clause in pieces of about four words, none longer than 128 characters."""
+    words = F.transform(F.split(clause, WORD_END, -1), lambda w: F.when(F.xxhash64(w) % 4 == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.filter(F.split(F.array_join(words, ""), PIECE_END, -1), lambda piece: piece != "")
+
+
+def leaf_hashes(text: Column) -> Column:
+    """For each paragraph the hashes of its leaves, eight hexadecimal digits each."""
+    pieces = lambda clause: F.when(F.char_length(clause) <= LONG_CLAUSE, F.array(clause)).otherwise(cut_clause(clause))
+    leaf = lambda piece: F.right(F.hex(F.xxhash64(piece)), F.lit(8))
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1),
+                       lambda line: F.transform(F.flatten(F.transform(F.split(line, CLAUSE_END, -1), pieces)), leaf))
 
 
 def digest(leaves: Column) -> Column:
-    """The tree above the clause hashes of each paragraph."""
-    paragraphs = F.transform(leaves, lambda p: F.substring(F.md5(F.array_join(p.cast("array<string>"), ",")), 1, 16))
+    """The tree above the leaves of each paragraph, and its ``distinct`` leaves."""
+    paragraphs = F.transform(leaves, lambda p: F.substring(F.md5(F.array_join(p, ".")), 1, 16))
     starts = F.sequence(F.lit(0), F.floor((F.size(paragraphs) - 1) / SECTION).cast("int"))
     sections = F.transform(starts, lambda i: F.substring(F.md5(F.array_join(F.slice(paragraphs, i * SECTION + 1, SECTION), ",")), 1, 16))
-    return F.struct(F.sha2(F.array_join(sections, ","), 256).alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"))
+    return F.struct(F.sha2(F.array_join(sections, ","), 256).alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"),
+                    leaves.alias("leaves"), F.array_distinct(F.flatten(leaves)).alias("distinct"))
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """``docs`` with ``name``: root, sections, paragraphs and clauses of the text's tree."""
+    """``docs`` with ``name``: the tree of the text's root, sections, paragraphs and leaves."""
     leaves = f"_{name}_leaves"
-    return (docs.withColumn(leaves, clause_hashes(F.col(text))).withColumn(name, digest(F.col(leaves)))
-            .withColumn(name, F.col(name).withField("clauses", F.array_distinct(F.flatten(leaves)))).drop(leaves))
+    return docs.withColumn(leaves, leaf_hashes(F.col(text))).withColumn(name, digest(F.col(leaves))).drop(leaves)
 
 
 def as_string(fingerprint: str) -> Column:
-    """Root, sections and paragraphs as text: ``root/section,.../paragraph,...``."""
+    """The whole tree as text: ``root/section,.../paragraph,.../leaf.leaf,...``, with the leaves of a paragraph between commas."""
     f = F.col(fingerprint)
-    return F.concat_ws("/", f["root"], F.array_join(f["sections"], ","), F.array_join(f["paragraphs"], ","))
+    return F.concat_ws("/", f["root"], F.array_join(f["sections"], ","), F.array_join(f["paragraphs"], ","),
+                       F.array_join(F.transform(f["leaves"], lambda p: F.array_join(p, ".")), ","))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Common clauses of two fingerprints, from 0 to 1; equal roots give exactly 1."""
+    """Common leaves of two fingerprints, from 0 to 1; equal roots give exactly 1."""
     x, y = F.col(a), F.col(b)
-    common = F.size(F.array_intersect(x["clauses"], y["clauses"]))
-    return F.when(x["root"] == y["root"], 1.0).otherwise(2.0 * common / (F.size(x["clauses"]) + F.size(y["clauses"])))
+    common = F.size(F.array_intersect(x["distinct"], y["distinct"]))
+    return F.when(x["root"] == y["root"], 1.0).otherwise(2.0 * common / (F.size(x["distinct"]) + F.size(y["distinct"])))
 
 
 def changed_paragraphs(a: str, b: str) -> Column:

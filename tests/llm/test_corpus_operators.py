@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, sharding, substrings
+from basketlens.llm import bpe, html, jaccard, lm, merkle, mixing, pii, quality, queries, sharding, substrings
 
 SCHEMA = "doc_id long, text string, source string, size string, quality int"
 WORDS = [f"w{i}" for i in range(400)]
@@ -162,6 +162,24 @@ def test_fingerprints_tell_equality_and_place_of_edits(docs, rows, spark):
     assert [g[1] for g in got[:3]] == [[], [9], []] and [g[2] for g in got] == [True, False, True, False]
 
 
+def test_texts_without_marks_stay_alike(spark, tmp_path):
+    """Made-up texts whose last quarter is replaced: most leaves stay, whatever the script, and other texts share few."""
+    pick = random.Random(3)
+    texts = [" ".join(pick.choices(WORDS, k=200)), " ".join(pick.choices(WORDS, k=100)), "".join(chr(pick.randrange(0x3041, 0x3096)) for _ in range(300)),
+             "".join(pick.choices("abcdefgh", k=4000)), "x" * 3000, None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_fingerprints(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for i, r in enumerate(got):
+        text, following = texts[i] or "", texts[(i + 1) % len(texts)] or ""
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and r["n_chars"] == len(text)
+        assert (r["fingerprint"] == r["edited_fingerprint"]) == (text == edited)
+        leaves = [set(r[f].split("/")[3].replace(",", ".").split(".")) for f in ("fingerprint", "edited_fingerprint")]
+        assert text == edited or r["near_edited"] == pytest.approx(2 * len(leaves[0] & leaves[1]) / (len(leaves[0]) + len(leaves[1])))
+    assert all(r["near_edited"] > (0.5 if i != 4 else 0.4) for i, r in enumerate(got)) and all(r["near_next"] < 0.1 for r in got[:5])
+
+
 def test_quality_figures_and_verdicts(spark, empty):
     good = "\n".join(sentences(random.Random(i), 2) for i in range(8))
     bad = ["A | B | C | D | " * 20, "word " * 80, "x### y%%% z&&& " * 20, "", None, "short text."]
