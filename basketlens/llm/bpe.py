@@ -315,7 +315,8 @@ def encode_texts(docs: DataFrame, text: str, encoder: str, name: str = "ids") ->
         return pa.chunked_array([pa.array(e.encode(part.column(0).to_pylist()), pa.binary()) for part in small_batches(
             [pa.record_batch([texts], ["text"])], "text", SLICE_BYTES)], pa.binary()).combine_chunks()
 
-    return docs.withColumn(name, encode(text))
+    # Marked so that the planner doesn't encode again for every use of the ids.
+    return docs.withColumn(name, encode.asNondeterministic()(text))
 
 
 def decode_ids(docs: DataFrame, ids: str, encoder: str, name: str = "decoded") -> DataFrame:
