@@ -68,15 +68,16 @@ def _parted(keys: np.ndarray, widths: list[int]) -> np.ndarray:
 def _counted(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(distinct rows in order, sum of the weights of each)."""
     bits = [int(c).bit_length() for c in rows.max(0, initial=0)]
-    if sum(bits) < 64:  # one number a row sorts several times faster
-        order = np.argsort(_joined(rows, bits))
-    else:
-        order = np.lexsort(rows.T[::-1])
-    rows = rows[order]
+    # One number a row, where it fits, sorts several times faster.
+    columns = [_joined(rows, bits)] if sum(bits) < 64 else list(rows.T)
+    order = np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
     new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]).any(1)
+    new[1:] = False
+    for column in columns:
+        column = column[order]
+        new[1:] |= column[1:] != column[:-1]
     first = np.flatnonzero(new)
-    return rows[first], np.add.reduceat(weights[order], first, dtype=np.int64) if len(first) else weights
+    return rows[order[first]], np.add.reduceat(weights[order], first, dtype=np.int64) if len(first) else weights
 
 
 def _phrases(words: np.ndarray, piece: np.ndarray, group: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +86,12 @@ def _phrases(words: np.ndarray, piece: np.ndarray, group: np.ndarray, longest: i
     The phrase without words occurs once for each word. ``words`` holds the number of every word of the texts, ``piece``
     the piece and ``group`` the group it lies in.
     """
-    edges = np.zeros((len(words), longest + 1), np.int32)
+    edges = np.zeros((len(words), longest + 1), np.int32, order="F")
     edges[:, 0], edges[:, 1] = group, words
     for k in range(1, longest):
         same = piece[k:] == piece[:-k]
         edges[:-k, k + 1][same] = words[k:][same]
-    rows, n = _counted(edges, np.ones(len(edges), np.int64))
+    rows, n = _counted(edges, np.ones(len(edges), np.int32))
     levels = [(rows[rows[:, longest] > 0], n[rows[:, longest] > 0])]
     for k in range(longest - 1, -1, -1):  # edges with a 0 after word k are pieces that end in this node
         nodes = rows.copy()
@@ -113,33 +114,35 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", long
     size = docs.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     parts = max(1, math.ceil(size / RANGE_BYTES))
 
+    def count(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        data, rows = utf8_buffer(batch.column("text"))
+        data = lower_case(data)
+        starts, ends = runs_of(_IN_WORD[data], rows)
+        if not len(starts):
+            return []
+        doc = (np.searchsorted(rows, starts, side="right") - 1).astype(np.int32)
+        piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts).astype(np.int32) + doc  # grows with each break and each text
+        names, code = distinct_spans(data, starts, ends, span_hashes(data, starts, ends))
+        del data, starts, ends  # a task has little memory, and the phrases need most of it
+        order = pc.sort_indices(names).to_numpy()  # neighbours in the word list look alike and pack well
+        names, code = names.take(pa.array(order)), (np.argsort(order).astype(np.int32) + np.int32(1))[code]
+        groups = batch.column("group").dictionary_encode()
+        labels = pa.concat_arrays([groups.dictionary, pa.array([None], pa.string())])
+        of_doc = groups.indices.fill_null(len(labels) - 1).to_numpy(zero_copy_only=False)
+        phrases, n = _phrases(code, piece, of_doc[doc], longest)
+        # The part of a phrase follows from its words' own hashes, so it is the same in every task.
+        own = np.append(np.uint64(0), span_hashes(*_spans(names)))
+        key = np.zeros(len(phrases), np.uint64)
+        for k in range(1, longest + 1):
+            key = mix(key * np.uint64(0xD6E8FEB86659FD93) + own[phrases[:, k]])
+        part = (key % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cut = np.searchsorted(part[order], np.arange(parts + 1))
+        return [_row(p, phrases[order[a:b]], n[order[a:b]], names, labels) for p, (a, b) in enumerate(zip(cut, cut[1:])) if a < b]
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", PORTION_BYTES):
-            data, rows = utf8_buffer(batch.column("text"))
-            data = lower_case(data)
-            starts, ends = runs_of(_IN_WORD[data], rows)
-            if not len(starts):
-                continue
-            names, code = distinct_spans(data, starts, ends, span_hashes(data, starts, ends))
-            order = pc.sort_indices(names).to_numpy()  # neighbours in the word list look alike and pack well
-            names, code = names.take(pa.array(order)), np.argsort(order)[code]
-            doc = np.searchsorted(rows, starts, side="right") - 1
-            piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + doc  # grows with each break and each text
-            groups = batch.column("group").dictionary_encode()
-            labels = pa.concat_arrays([groups.dictionary, pa.array([None], pa.string())])
-            of_doc = groups.indices.fill_null(len(labels) - 1).to_numpy(zero_copy_only=False)
-            phrases, n = _phrases(code + 1, piece, of_doc[doc], longest)
-            # The part of a phrase follows from its words' own hashes, so it is the same in every task.
-            own = np.append(np.uint64(0), span_hashes(*_spans(names)))
-            key = np.zeros(len(phrases), np.uint64)
-            for k in range(1, longest + 1):
-                key = mix(key * np.uint64(0xD6E8FEB86659FD93) + own[phrases[:, k]])
-            part = (key % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cut = np.searchsorted(part[order], np.arange(parts + 1))
-            for p in range(parts):
-                if cut[p] < cut[p + 1]:
-                    yield _row(p, phrases[order[cut[p]:cut[p + 1]]], n[order[cut[p]:cut[p + 1]]], names, labels)
+            yield from count(batch)
 
     def add_up(table: pa.Table) -> pa.Table:
         lists = [pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(held)).read_all()["names"].chunks for held in table["words"].to_pylist()]
@@ -156,7 +159,8 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", long
             rows.append(_joined(numbers, widths)[:, None] if joined else numbers)
             counts.append(n.copy())
             at = [at[0] + len(words), at[1] + len(groups)]
-        rows, n = _counted(np.concatenate(rows), np.concatenate(counts))
+        rows, counts = np.concatenate(rows), np.concatenate(counts)
+        rows, n = _counted(rows, counts)
         rows, n = rows[n >= least], n[n >= least]
         rows = _parted(rows[:, 0], widths) if joined else rows
         length = (rows[:, 1:] > 0).sum(1)
