@@ -25,7 +25,7 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketlens-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-tests-"))
     yield s
 
 
