@@ -64,3 +64,14 @@ def test_order_that_changes_customer_counts_once_after_a_stop(spark, monkeypatch
             st.run_stream(spark, f"{work}/landing", work, customers=True)
     st.run_stream(spark, f"{work}/landing", work, customers=True)
     assert [(r["CustomerID"], r["TotalOrders"]) for r in st.customer_table(spark, work).collect()] == [("c2", 1)]
+
+
+def test_many_small_files_arrive_in_few_batches(spark):
+    """Every batch rewrites the table, so forty files must not mean ten batches."""
+    work = f"{shared_dir(spark)}/stream-test-{uuid.uuid4().hex[:8]}"
+    rows = [tuple({"OrderID": f"o{i}", "LoadedAt": datetime.datetime(2024, 1, 1)}.get(c) for c in ORDER_LINE_SCHEMA.fieldNames()) for i in range(80)]  # made up
+    spark.createDataFrame(rows, ORDER_LINE_SCHEMA).repartition(40).write.parquet(f"{work}/landing")
+    st.run_stream(spark, f"{work}/landing", work)
+    batches = spark.read.format("binaryFile").load(f"{work}/checkpoint/commits").where("path NOT LIKE '%.crc'").count()
+    assert batches <= 8
+    assert st.current_table(spark, work).count() == 80
