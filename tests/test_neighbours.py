@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from basketlens.operators.neighbors import knn
+from basketlens.operators.neighbors import _nearest_in_block, knn
 
 
 def brute(queries, donors, k, exclude_self=False):
@@ -41,3 +43,18 @@ def test_no_shared_coordinate_and_no_donor(spark):
     assert knn(q, d, ["a", "b"], 3).count() == 0
     assert knn(q, d.where("did > 7"), ["a", "b"], 3).count() == 0
     assert knn(q.where("qid > 7"), d, ["a", "b"], 3).count() == 0
+
+
+def test_only_nearest_donors_of_a_block_become_rows():
+    rng = np.random.default_rng(5)
+    queries = pd.DataFrame({"_qkey": [str(i) for i in range(40)], "_x0": rng.normal(size=40), "_x1": rng.normal(size=40), "_b0": 1, "_b1": 1})
+    donors = pd.DataFrame({"_dkey": [str(i) for i in range(900)], "_s": 3, "_cnt": 1, "_p0": rng.normal(size=900), "_p1": rng.normal(size=900),
+                           "_b0": rng.integers(0, 4, 900), "_b1": 1})
+    for around in (False, True):
+        pairs = _nearest_in_block(["_x0", "_x1"], 5, around)(queries, donors)
+        usable = donors[donors["_b0"] < 3] if around else donors
+        wanted = set()
+        for q in queries.itertuples():
+            away = np.hypot(usable["_p0"] - q._2, usable["_p1"] - q._3)
+            wanted |= {(q._1, d) for d in usable["_dkey"][away.nsmallest(5).index]}
+        assert set(zip(pairs["_qkey"], pairs["_dkey"])) == wanted and len(pairs) == 200
