@@ -75,3 +75,12 @@ def test_many_small_files_arrive_in_few_batches(spark):
     batches = spark.read.format("binaryFile").load(f"{work}/checkpoint/commits").where("path NOT LIKE '%.crc'").count()
     assert batches <= 8
     assert st.current_table(spark, work).count() == 80
+
+
+def test_rows_set_aside_outlive_the_files_they_came_from(spark):
+    target = f"{shared_dir(spark)}/stream-test-{uuid.uuid4().hex[:8]}/table"
+    st.write_buckets(spark.range(100).withColumn("_bucket", F.col("id").cast("int") % 4), target)
+    next_rows = st.set_aside(spark.read.parquet(target).where("_bucket < 2").withColumn("id", F.col("id") + 1000), target)
+    st.write_buckets(next_rows, target)
+    got = sorted((r["id"], r["_bucket"]) for r in spark.read.parquet(target).collect())
+    assert got == sorted((i + 1000 if i % 4 < 2 else i, i % 4) for i in range(100))
