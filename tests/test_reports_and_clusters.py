@@ -6,7 +6,7 @@ import pytest
 from basketlens.jobs import customers, orders, predictions, profiling
 from basketlens.operators import metrics
 from basketlens.operators.reports import write_report
-from basketlens.operators.segmentation import fit_kmeans_many
+from basketlens.operators.segmentation import assign, fit_kmeans_many
 
 
 @pytest.mark.parametrize("job, name", [(predictions.model_comparison, "model_metrics"), (customers.personas, "personas"),
@@ -47,6 +47,18 @@ def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     assert fit.wcss == 0 and np.allclose(fit.centers, [1.0, 2.0])
 
 
+def test_nearest_centre_stays_a_small_expression(spark, capsys):
+    """Ties go to the lower index, missing points to the first centre, and ten centres need about ten times the plan of one."""
+    points = spark.createDataFrame([("p", 0.5), ("q", 9.2), ("r", 3.0), ("s", None)], "id string, a double")
+    size = {}
+    for k in (5, 10):
+        labelled = assign(points, ["a"], np.arange(k, dtype=float)[:, None])
+        labelled.explain()
+        size[k] = len(capsys.readouterr().out)
+    assert {r.id: r.Cluster for r in labelled.collect()} == {"p": 0, "q": 9, "r": 3, "s": 0}
+    assert size[10] < 3 * size[5]
+
+
 def test_binned_auc_keeps_its_tolerance_with_crowded_scores(spark):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 400)
