@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from basketlens.operators import neighbors
 from basketlens.operators.neighbors import _nearest_in_block, knn
 
 
@@ -37,6 +38,20 @@ def test_equals_all_pairs(spark, exclude_self):
     assert got == brute(queries, donors, 5, exclude_self)
 
 
+@pytest.mark.parametrize("sent_whole", [0, 200_000])
+def test_far_out_queries_need_no_wider_cells(spark, monkeypatch, sent_whole):
+    monkeypatch.setattr(neighbors, "SENT_WHOLE", sent_whole, raising=False)
+    rounds, one_round = [], neighbors._round
+    monkeypatch.setattr(neighbors, "_round", lambda *args: rounds.append(args) or one_round(*args))
+    donors = [(i, float(i % 40), float(i // 40)) for i in range(1600)]
+    queries = [(1, -30.0, 7.2), (2, 20.3, 95.0), (3, 12.1, 12.4), (4, 70.0, 70.5)]
+    q = spark.createDataFrame(queries, "qid long, a double, b double")
+    d = spark.createDataFrame(donors, "did long, a double, b double")
+    got = {(r["qid"], r["rank"]): (r["did"], r["distance"]) for r in knn(q, d, ["a", "b"], 5).collect()}
+    assert got == brute(queries, donors, 5)
+    assert len(rounds) == 1
+
+
 def test_no_shared_coordinate_and_no_donor(spark):
     q = spark.createDataFrame([(1, 1.0, None), (2, None, None)], "qid long, a double, b double")
     d = spark.createDataFrame([(7, None, 2.0)], "did long, a double, b double")
