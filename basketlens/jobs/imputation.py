@@ -66,7 +66,7 @@ def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.1
                      reports: str | None = None) -> DataFrame:
     """Mask 15% of known unit prices, refill by mean, median and k-NN, score against the truth; also as a report."""
     cur = load_current_lines(spark, tables_dir, ["OrderID", "UnitPrice", *KNN_FEATURES])
-    base = cur.where(F.col("UnitPrice").isNotNull())
+    base = cur.where(F.col("UnitPrice").isNotNull()).persist()
     masked = cleaning.mask_at_random(base, "UnitPrice", fraction, 42)
     return write_report(imputation.compare_imputers(base, masked, "UnitPrice", KNN_FEATURES, k), reports, "imputer_comparison")
 
@@ -74,7 +74,7 @@ def compare_imputers(spark: SparkSession, tables_dir: str, fraction: float = 0.1
 def imputation_histograms(spark: SparkSession, tables_dir: str, fraction: float = 0.15, k: int = 5, bins: int = 30) -> DataFrame:
     """How each refill of masked unit prices changes their distribution: 30 bins per strategy and for the true prices."""
     cur = load_current_lines(spark, tables_dir, ["OrderID", "UnitPrice", *KNN_FEATURES])
-    masked = cleaning.mask_at_random(cur.where(F.col("UnitPrice").isNotNull()), "UnitPrice", fraction, 42)
+    masked = cleaning.mask_at_random(cur.where(F.col("UnitPrice").isNotNull()).persist(), "UnitPrice", fraction, 42)
     filled = imputation.refilled(masked, "UnitPrice", KNN_FEATURES, k).persist()
     columns = {"original": "original", "mean": "f_mean", "median": "f_median", "knn": "f_knn"}
     parts = [profile.histogram(filled, c, bins).select(F.lit(name).alias("strategy"), "bin", "lower", "upper", "n_rows") for name, c in columns.items()]
