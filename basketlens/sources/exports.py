@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.sources.snapshots import read_if_any
 from basketlens.sources.tables import ORDER_COLUMNS, ORDER_LINE_FIELDS
 
 EXPORT_SCHEMA = T.StructType([T.StructField("SourceFile", T.StringType()), T.StructField("LineNo", T.LongType())]
@@ -111,22 +112,21 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, exports: DataFrame, target_dir: str) -> dict[str, str]:
     """Append new export files to a typed table and a quarantine table under ``target_dir``.
 
-    Files already listed in the target's manifest are skipped, so a restart never loads a
-    file twice. Both tables are partitioned by SourceFile and written with dynamic partition
-    overwrite: a file whose load was interrupted is rewritten whole on the next run. The
-    manifest is written last.
+    Files already listed in the target's manifest are skipped, so a restart never loads a file twice. All files of one
+    load share a numbered folder, so that many small files don't become as many folders. The manifest is written last:
+    a load that was interrupted isn't in it, and the next run takes its number and rewrites it whole.
     """
     paths = {"orders": f"{target_dir}/orders", "quarantine": f"{target_dir}/quarantine",
              "manifest": f"{target_dir}/loaded_files"}
-    try:
-        loaded = spark.read.parquet(paths["manifest"])
-        new = exports.join(loaded, "SourceFile", "left_anti")
-    except Exception:  # no manifest yet: first load
-        new = exports
+    loaded = read_if_any(spark, paths["manifest"], "SourceFile string, load int")
+    load, new = 0, exports
+    if loaded is not None:
+        load = loaded.agg(F.coalesce(F.max("load") + 1, F.lit(0))).first()[0]
+        new = exports.join(loaded.select(F.col("SourceFile").alias("_loaded")), F.col("SourceFile").eqNullSafe(F.col("_loaded")), "left_anti")
     lines = distinct_lines(new).persist()
-    for name, df in (("orders", typed_lines(lines)), ("quarantine", quarantine(lines))):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("SourceFile").parquet(paths[name]))
-    lines.select("SourceFile").distinct().write.mode("append").parquet(paths["manifest"])
+    if load == 0 or not lines.isEmpty():
+        for name, df in (("orders", typed_lines(lines)), ("quarantine", quarantine(lines))):
+            df.write.mode("overwrite").parquet(f"{paths[name]}/load={load}")
+        lines.select("SourceFile").distinct().withColumn("load", F.lit(load)).write.mode("append").parquet(paths["manifest"])
     lines.unpersist()
     return paths
