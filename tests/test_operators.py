@@ -222,3 +222,15 @@ def test_kmeans_finds_the_corners(spark):
     fits = segmentation.fit_kmeans_many(df, ["PC1", "PC2", "PC3"], [2, 3], n_init=5)
     assert sorted(map(tuple, np.round(fits[3].centers, 6).tolist())) == sorted(tuple(map(float, c)) for c in corners)
     assert fits[3].wcss == pytest.approx(3 * 54) and fits[3].wcss < fits[2].wcss
+
+
+def test_overview_counts_each_column_apart(spark):
+    """Distinct values of many columns at once would need a place for every column in each of their rows."""
+    moment = dt.datetime(2024, 1, 1)
+    rows = [("a", 0.0, moment), ("A", -0.0, moment.replace(microsecond=1)), (None, float("nan"), moment), ("a", None, None)]
+    report = profile.dataset_overview(spark.createDataFrame(rows, "t string, x double, d timestamp_ntz"))
+    assert [tuple(r) for r in report.orderBy("rank").collect()] == [
+        ("x", "double", 2, 50.0, 1, 1), ("d", "timestamp", 1, 25.0, 2, 2), ("t", "string", 1, 25.0, 2, 3)]
+    assert "Expand" not in report._jdf.queryExecution().toString()
+    empty = profile.dataset_overview(spark.createDataFrame([], "t string"))
+    assert [tuple(r) for r in empty.collect()] == [("t", "string", 0, 0.0, 0, 1)]
