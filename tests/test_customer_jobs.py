@@ -54,3 +54,15 @@ def test_customer_table_is_the_same_without_files(spark, data_root):
             other = got[row.CustomerID][name]
             assert other == value or abs(other - value) <= 1e-9 * abs(value), (row.CustomerID, name)
     assert sum(r.TotalOrders for r in got.values()) == cleaned.where("CustomerID IS NOT NULL").count()
+
+
+def test_rollup_reads_each_line_once(spark):
+    """Distinct products and payment methods are counted without a copy of every line for each of them."""
+    schema = ("CustomerID string, Date timestamp_ntz, Product string, PaymentMethod string, Quantity long, UnitPrice double, "
+              "ItemsInCart long, TotalPrice double, CouponCode string, OrderStatus string")
+    line = lambda product, payment: ("c1", None, product, payment, 1, 2.0, 1, 2.0, None, "Shipped")  # made-up lines
+    rows = spark.createDataFrame([line("Desk", "Card"), line("desk", None), line("Desk", "Card"), line(None, None)], schema)
+    table = customers.features_as_of(rows, 5.0, None)
+    got = table.first()
+    assert (got["TotalOrders"], got["UniqueProducts"], got["UniquePaymentMethods"]) == (4, 2, 1)
+    assert "Expand" not in table._jdf.queryExecution().toString()
